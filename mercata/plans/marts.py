@@ -255,8 +255,8 @@ def barcode_monthly_sales(order_lines: DataFrame, as_of: DateLike = DEFAULT_AS_O
     return agg.where(F.col("gmv") > 0).select(
         F.col("month").alias("month_date"), "is_month_new_buy", "level_by_order", "goods_type",
         "brand_id", "barcode", "gmv", "refund_gmv", "user_cnt", "order_cnt", "quantity",
-        F.round(F.col("gmv") / F.col("user_cnt"), 2).alias("acs"),
-        F.round(F.col("gmv") / F.col("order_cnt"), 2).alias("aco"))
+        F.round(F.try_divide(F.col("gmv"), F.col("user_cnt")), 2).alias("acs"),
+        F.round(F.try_divide(F.col("gmv"), F.col("order_cnt")), 2).alias("aco"))
 
 
 def brand_new_old_sales(order_lines: DataFrame, as_of: DateLike = DEFAULT_AS_OF) -> DataFrame:
@@ -330,11 +330,11 @@ def watchlist_daily_sales(order_lines: DataFrame, goods: DataFrame,
         F.col("bar_code").alias("barcode"), "product", "product_en", "goods_type", "level",
         "customer_type", "gmv", "unit_sold", F.col("unit_sold").alias("sku_cnt"),
         "customer_cnt", "order_cnt",
-        F.round(F.col("gmv") / F.col("customer_cnt"), 2).alias("ACS"),
-        F.round(F.col("gmv") / F.col("order_cnt"), 2).alias("ACO"),
-        F.round(F.col("unit_sold") / F.col("customer_cnt"), 2).alias("AUS"),
-        F.round(F.col("unit_sold") / F.col("order_cnt"), 2).alias("AOV"),
-        F.round(F.col("gmv") / F.col("unit_sold"), 2).alias("AGV"))
+        F.round(F.try_divide(F.col("gmv"), F.col("customer_cnt")), 2).alias("ACS"),
+        F.round(F.try_divide(F.col("gmv"), F.col("order_cnt")), 2).alias("ACO"),
+        F.round(F.try_divide(F.col("unit_sold"), F.col("customer_cnt")), 2).alias("AUS"),
+        F.round(F.try_divide(F.col("unit_sold"), F.col("order_cnt")), 2).alias("AOV"),
+        F.round(F.try_divide(F.col("gmv"), F.col("unit_sold")), 2).alias("AGV"))
 
 
 # --------------------------------------------------------------------------------- targets
