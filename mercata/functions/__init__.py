@@ -1,6 +1,7 @@
 """Column expressions shared by the reports: labels, safe casts, recodes."""
 
-from mercata.functions.columns import (  # noqa
-    month_label, month_index, safe_int, region_label, sharer_label, period_start,
-    null_safe_join_condition,
-)
+from mercata.functions.columns import (month_index, month_label, null_safe_join_condition,
+                                       period_start, region_label, safe_int, sharer_label)
+
+__all__ = ["month_index", "month_label", "null_safe_join_condition", "period_start",
+           "region_label", "safe_int", "sharer_label"]

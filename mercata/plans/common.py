@@ -31,6 +31,17 @@ def valid_lines(lines: DataFrame, exclude_brands=(), brand_type: int | None = No
     return lines.where(cond)
 
 
+def valid_order_lines_at(order_lines: DataFrame, dt: DateLike, exclude_brands=(),
+                         brand_type: int | None = None, require_brand: bool = False) -> DataFrame:
+    """Valid lines of one snapshot, repeats removed.
+
+    The line filters are applied before the de-duplication (repeats are exact
+    copies, so the result is the same); that way they reach the Parquet scan
+    as pushed filters and rejected lines are never shuffled.
+    """
+    return order_lines_at(valid_lines(order_lines, exclude_brands, brand_type, require_brand), dt)
+
+
 def d_minus_1(as_of: DateLike):
     import datetime as _dt
     return as_date(as_of) - _dt.timedelta(days=1)

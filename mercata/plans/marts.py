@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from mercata import DEFAULT_AS_OF
 from mercata.functions.columns import month_index
 from mercata.operators.aggregates import ratio
-from mercata.plans.common import d_minus_1, order_lines_at, valid_lines
+from mercata.plans.common import d_minus_1, order_lines_at, valid_order_lines_at
 from mercata.plans.forecast import rolling_forecast
-from mercata.plans.funnels import OWN_BRAND_DESC, recode_level, recode_login_type
+from mercata.plans.funnels import OWN_BRAND_DESC
 from mercata.sources.tables import DateLike, TableSet, as_date, dedupe_snapshot, scan_snapshot
 
 #: Repurchase cycles in months and their labels.
@@ -41,7 +41,7 @@ FROM_2021 = _dt.date(2021, 1, 1)
 
 def _lines(order_lines: DataFrame, as_of: DateLike) -> DataFrame:
     """Valid lines of the D-1 snapshot with month, month index and goods type."""
-    lines = valid_lines(order_lines_at(order_lines, d_minus_1(as_of)))
+    lines = valid_order_lines_at(order_lines, d_minus_1(as_of))
     return lines.withColumns({
         "day": F.to_date("created_at"),
         "month": F.trunc("created_at", "MM"),
@@ -605,5 +605,3 @@ BATCH_REPORTS = {
     "platform_funnel_by_level": lambda t, d: platform_funnel_by_level(
         t["product_visits"], t["platform_visits"], t["order_lines"], t["members"], d),
 }
-
-__all__ = ["recode_level", "recode_login_type"]

@@ -10,7 +10,6 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from mercata import DEFAULT_AS_OF
 from mercata.plans.common import d_minus_1
@@ -105,5 +104,3 @@ def run_load_serving_table(spark: SparkSession, root: str) -> DataFrame:
     result = member_headcount(TableSet(spark, root)["members"])
     return load_serving_table(result, _serving_table(spark, "member_headcount"), "replace")
 
-
-__all__ = ["F"]

@@ -7,7 +7,6 @@ A definition is a ``.sql`` file whose leading comment lines name its
 
 from __future__ import annotations
 
-import datetime as _dt
 import os
 import re
 from dataclasses import dataclass
@@ -96,5 +95,3 @@ def run_materialize_sql_jobs(spark: SparkSession, root: str) -> DataFrame:
     store = work_dir(spark, f"sql-jobs-{uuid.uuid4().hex}")
     return materialize_sql_jobs(spark, load_sql_jobs(), tables, store, DEFAULT_AS_OF)
 
-
-__all__ = ["SqlJob", "load_sql_jobs", "materialize_sql_jobs", "_dt"]
