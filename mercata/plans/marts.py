@@ -195,41 +195,66 @@ def brand_repurchase_rates(order_lines: DataFrame, as_of: DateLike = DEFAULT_AS_
 def brand_returning_users(order_lines: DataFrame, as_of: DateLike = DEFAULT_AS_OF) -> DataFrame:
     """Own-brand buyer pool of the N months before each month and how many of it return.
 
-    Regular goods only (upgrade gift packs excluded). ``ret_user_cnt``: pool
-    buyers who buy the brand in the month; ``ret_user_cnt_all``: pool buyers
-    who buy anything on the platform in the month.
+    Regular goods only (upgrade gift packs excluded). A buyer is in a brand's
+    month-m pool of cycle N when they bought the brand in months m-N .. m-1.
+    ``ret_user_cnt``: pool buyers who buy the brand in m; ``ret_user_cnt_all``:
+    pool buyers who buy anything on the platform in m.
+
+    Plan: each buyer-brand's pool membership is a set of disjoint month
+    intervals ``[r + 1, min(next purchase, r + N)]`` (``lead`` over the
+    buyer's purchase months). Pool sizes come from a difference array
+    (+1 at an interval's start, -1 after its end) summed per brand and month
+    and accumulated over each brand's month series; returning buyers are
+    purchases whose gap to the previous one is at most N (``lag``); platform
+    returns join the intervals to the buyer's active months on the buyer key.
+    No buyer-month row is copied once per pool month.
     """
     lines = _lines(order_lines, as_of).where(F.col("goods_type") == 0)
-    rows = _buyer_brand_months(lines)
-    active = lines.where(F.col("user_id").isNotNull()).select("user_id", "mi").distinct()
-    # A buyer is in month m's pool of cycle N when they bought the brand in [m-N, m-1]:
-    # each buyer-brand-month row contributes to the pools of months m+1 .. m+N.
+    rows = _buyer_brand_months(lines).select("user_id", "brand_id", "mi").repartition("user_id")
+    active = lines.where(F.col("user_id").isNotNull()).select(
+        "user_id", F.col("mi").alias("a")).distinct()
+    per_pair = Window.partitionBy("user_id", "brand_id").orderBy("mi")
+    rows = rows.select("user_id", "brand_id", "mi", F.lead("mi").over(per_pair).alias("nxt"),
+                       F.lag("mi").over(per_pair).alias("prv")).persist()
+    last = month_index(F.lit(d_minus_1(as_of)))
+    first = month_index(F.lit(FROM_2020))
     parts = []
     for rp_type, (months, label) in CYCLES.items():
-        pool = rows.select("user_id", "brand_id",
-                           F.explode(F.sequence(F.col("mi") + 1, F.col("mi") + months))
-                           .alias("pool_mi")).distinct()
-        pool = (pool.join(rows.select("user_id", "brand_id", F.col("mi").alias("pool_mi"),
-                                      F.lit(1).alias("brand_back")),
-                          ["user_id", "brand_id", "pool_mi"], "left")
-                .join(active.select("user_id", F.col("mi").alias("pool_mi"),
-                                    F.lit(1).alias("any_back")), ["user_id", "pool_mi"], "left"))
-        agg = pool.groupBy("pool_mi", "brand_id").agg(
-            F.count(F.lit(1)).alias("user_pool"),
-            F.count("brand_back").alias("ret_user_cnt"),
-            F.count("any_back").alias("ret_user_cnt_all"))
-        parts.append(agg.select(
-            F.make_date((F.col("pool_mi") / 12).cast("int"), F.col("pool_mi") % 12 + 1, F.lit(1))
-            .alias("date"), "brand_id", F.lit(rp_type).alias("cycle"),
-            F.lit(label).alias("cycle_name"), F.col("user_pool").cast("bigint"),
-            F.col("ret_user_cnt").cast("bigint"), ratio("ret_user_cnt", "user_pool").alias("ret_rate"),
+        iv = rows.select("user_id", "brand_id", (F.col("mi") + 1).alias("s"),
+                         F.least(F.col("mi") + months,
+                                 F.coalesce(F.col("nxt"), F.col("mi") + months)).alias("e"))
+        deltas = (iv.select("brand_id", F.col("s").alias("m"), F.lit(1).alias("d"))
+                  .unionByName(iv.select("brand_id", (F.col("e") + 1).alias("m"),
+                                         F.lit(-1).alias("d")))
+                  .groupBy("brand_id", "m").agg(F.sum("d").alias("d")))
+        span = deltas.groupBy("brand_id").agg(F.min("m").alias("lo"), F.max("m").alias("hi"))
+        series = span.select("brand_id", F.explode(F.sequence("lo", "hi")).alias("m"))
+        pool = (series.join(deltas, ["brand_id", "m"], "left")
+                .select("brand_id", "m", F.sum(F.coalesce("d", F.lit(0))).over(
+                    Window.partitionBy("brand_id").orderBy("m")
+                    .rowsBetween(Window.unboundedPreceding, 0)).alias("user_pool"))
+                .where(F.col("user_pool") > 0))
+        ret = rows.where(F.col("prv").isNotNull() & (F.col("mi") - F.col("prv") <= months)) \
+            .groupBy("brand_id", F.col("mi").alias("m")).agg(
+            F.count(F.lit(1)).alias("ret_user_cnt"))
+        ret_all = (iv.join(active, "user_id")
+                   .where((F.col("a") >= F.col("s")) & (F.col("a") <= F.col("e")))
+                   .groupBy("brand_id", F.col("a").alias("m"))
+                   .agg(F.count(F.lit(1)).alias("ret_user_cnt_all")))
+        out = pool.join(ret, ["brand_id", "m"], "left").join(ret_all, ["brand_id", "m"], "left")
+        out = out.where((F.col("m") >= first) & (F.col("m") <= last)).fillna(
+            0, ["ret_user_cnt", "ret_user_cnt_all"])
+        parts.append(out.select(
+            F.make_date((F.col("m") / 12).cast("int"), F.col("m") % 12 + 1, F.lit(1)).alias("date"),
+            "brand_id", F.lit(rp_type).alias("cycle"), F.lit(label).alias("cycle_name"),
+            F.col("user_pool").cast("bigint"), F.col("ret_user_cnt").cast("bigint"),
+            ratio("ret_user_cnt", "user_pool").alias("ret_rate"),
             F.col("ret_user_cnt_all").cast("bigint"),
             ratio("ret_user_cnt_all", "user_pool").alias("ret_rate_all")))
-    out = parts[0]
+    result = parts[0]
     for p in parts[1:]:
-        out = out.unionByName(p)
-    last = d_minus_1(as_of).replace(day=1)
-    return out.where((F.col("date") >= F.lit(FROM_2020)) & (F.col("date") <= F.lit(last)))
+        result = result.unionByName(p)
+    return result
 
 
 # ------------------------------------------------------------------------------- sales

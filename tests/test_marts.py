@@ -67,3 +67,27 @@ def test_new_old_sales_add_up(spark, root):
 def test_recruitment_newest_first(spark, root):
     dates = [r.date for r in marts.run_platform_recruitment(spark, root).collect()]
     assert dates == sorted(dates, reverse=True)
+
+
+def test_returning_users_match_brute_force(spark, root, duck):
+    df = marts.run_brand_returning_users(spark, root).select(
+        "date", "brand_id", "cycle", "user_pool", "ret_user_cnt", "ret_user_cnt_all")
+    sql = """
+    WITH l AS (SELECT DISTINCT * FROM order_lines WHERE dt = DATE '2021-06-30'),
+    k AS (SELECT * FROM l WHERE paid_at IS NOT NULL AND is_free_goods = 'N' AND is_zero_amount = 'N'
+          AND coalesce(upgrade_gift_type NOT IN (1, 2, 3, 4, 5), true)),
+    b AS (SELECT DISTINCT user_id, brand_id, CAST(date_trunc('month', created_at) AS DATE) AS m FROM k
+          WHERE brand_type = 1 AND user_id IS NOT NULL AND brand_id IS NOT NULL),
+    a AS (SELECT DISTINCT user_id, CAST(date_trunc('month', created_at) AS DATE) AS m FROM k
+          WHERE user_id IS NOT NULL),
+    c AS (SELECT * FROM (VALUES (1, 1), (2, 3), (3, 6), (4, 12)) t(cycle, n)),
+    pool AS (SELECT DISTINCT CAST(b.m + to_months(r.i) AS DATE) AS pm, c.cycle, b.user_id, b.brand_id
+             FROM b CROSS JOIN c CROSS JOIN range(1, 13) r(i) WHERE r.i <= c.n)
+    SELECT p.pm, p.brand_id, p.cycle, count(*),
+      count(*) FILTER (WHERE EXISTS (SELECT 1 FROM b x WHERE x.user_id = p.user_id
+                                     AND x.brand_id = p.brand_id AND x.m = p.pm)),
+      count(*) FILTER (WHERE EXISTS (SELECT 1 FROM a x WHERE x.user_id = p.user_id AND x.m = p.pm))
+    FROM pool p WHERE p.pm >= DATE '2020-01-01' AND p.pm <= DATE '2021-06-01'
+    GROUP BY 1, 2, 3
+    """
+    assert rows_of_spark(df) == rows_of_duck(duck, sql)
