@@ -76,3 +76,26 @@ def assert_same(df, con, sql, min_rows=1):
     assert len(got) == len(want), (len(got), len(want))
     for g, w in zip(got, want):
         assert g == w, (g, w)
+
+
+ORDER_LINE_DDL = (
+    "order_goods_id bigint, dt date, order_id bigint, user_id bigint, id_code string, "
+    "grow_or_sup_id_code_bo string, bar_code string, brand_id int, brand_name string, "
+    "brand_type int, level_by_order_new int, upgrade_gift_type int, created_at timestamp_ntz, "
+    "paid_at timestamp_ntz, gmv decimal(18,2), order_goods_amount decimal(18,2), "
+    "count_coll bigint, is_free_goods string, is_zero_amount string, "
+    "is_buy_refund_same_month string, is_first_order string")
+
+
+def make_lines(spark, rows, dt="2021-06-30"):
+    """Order lines from short tuples (id, order, user, brand, brand_type, created, gmv, bar_code)."""
+    import datetime as _dt
+    from decimal import Decimal
+    snap = _dt.date.fromisoformat(dt)
+    out = []
+    for gid, oid, user, brand, btype, created, gmv, code in rows:
+        ts = _dt.datetime.fromisoformat(created)
+        out.append((gid, snap, oid, user, None if user is None else f"U{user}", None, code,
+                    brand, "b", btype, 1, 0, ts, ts, Decimal(str(gmv)), Decimal(str(gmv)), 1,
+                    "N", "N", "N", "N"))
+    return spark.createDataFrame(out, ORDER_LINE_DDL)
