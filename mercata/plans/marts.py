@@ -130,39 +130,50 @@ def brand_repurchase_by_cycle(order_lines: DataFrame, as_of: DateLike = DEFAULT_
     the N following months. rp_order_count and rp_gmv are the repurchasers'
     orders and GMV of the brand in that window; the ``_per`` shares divide
     them by all of the brand's orders and GMV in the window.
+
+    All four cycles are evaluated in one pass: the look-ahead frames share
+    one (buyer, brand) partitioning and ordering, the per-month sums are one
+    aggregate, and ``stack`` turns the cycle columns into rows.
     """
-    rows = _buyer_brand_months(_lines(order_lines, as_of)).repartition("user_id")
+    rows = _buyer_brand_months(_lines(order_lines, as_of))
+    pair = Window.partitionBy("user_id", "brand_id").orderBy("mi")
+    looks = []
+    for _, (months, _) in CYCLES.items():
+        ahead = pair.rangeBetween(1, months)
+        n = F.count(F.lit(1)).over(ahead)
+        looks += [F.when(n > 0, 1).otherwise(0).alias(f"rp_{months}"),
+                  F.when(n > 0, F.sum("orders").over(ahead)).alias(f"o_{months}"),
+                  F.when(n > 0, F.sum("gmv").over(ahead)).alias(f"g_{months}")]
+    per = rows.select("brand_id", "mi", "month", *looks).groupBy("brand_id", "mi", "month").agg(
+        F.count(F.lit(1)).alias("payment_user_count"),
+        *[F.sum(f"{k}_{m}").alias(f"{k}_{m}") for m, _ in CYCLES.values()
+          for k in ("rp", "o", "g")])
     brand_month = rows.groupBy("brand_id", "mi").agg(
         F.sum("orders").alias("b_orders"), F.sum("gmv").alias("b_gmv"))
-    parts = []
-    for rp_type, (months, label) in CYCLES.items():
-        ahead = Window.partitionBy("user_id", "brand_id").orderBy("mi").rangeBetween(1, months)
-        ba = Window.partitionBy("brand_id").orderBy("mi").rangeBetween(1, months)
-        r = rows.select("brand_id", "mi", "month",
-                        F.count(F.lit(1)).over(ahead).alias("n_ahead"),
-                        F.sum("orders").over(ahead).alias("o_ahead"),
-                        F.sum("gmv").over(ahead).alias("g_ahead"))
-        per = r.groupBy("brand_id", "mi", "month").agg(
-            F.count(F.lit(1)).alias("payment_user_count"),
-            F.sum(F.when(F.col("n_ahead") > 0, 1).otherwise(0)).alias("rp_user_count"),
-            F.sum(F.when(F.col("n_ahead") > 0, F.col("o_ahead"))).alias("rp_order_count"),
-            F.sum(F.when(F.col("n_ahead") > 0, F.col("g_ahead"))).alias("rp_gmv"))
-        window_tot = brand_month.select(
-            "brand_id", "mi", F.sum("b_orders").over(ba).alias("w_orders"),
-            F.sum("b_gmv").over(ba).alias("w_gmv"))
-        parts.append(per.join(window_tot, ["brand_id", "mi"], "left").select(
-            F.date_format("month", "yyyy-MM").alias("month_code"),
-            F.lit(rp_type).alias("rp_type"), F.lit(label).alias("cycle"), "brand_id",
-            F.col("payment_user_count").cast("bigint"), F.col("rp_user_count").cast("bigint"),
-            ratio("rp_user_count", "payment_user_count").alias("rp_rate"),
-            F.coalesce(F.col("rp_order_count"), F.lit(0)).cast("bigint").alias("rp_order_count"),
-            ratio("rp_order_count", "w_orders").alias("rp_order_per"),
-            F.coalesce(F.col("rp_gmv"), F.lit(0)).cast("decimal(28,2)").alias("rp_gmv"),
-            ratio("rp_gmv", "w_gmv").alias("rp_gmv_per"), "month"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.where(F.col("month") >= F.lit(FROM_2020)).drop("month")
+    per_brand = Window.partitionBy("brand_id").orderBy("mi")
+    totals = brand_month.select(
+        "brand_id", "mi",
+        *[F.sum("b_orders").over(per_brand.rangeBetween(1, m)).alias(f"wo_{m}")
+          for m, _ in CYCLES.values()],
+        *[F.sum("b_gmv").over(per_brand.rangeBetween(1, m)).alias(f"wg_{m}")
+          for m, _ in CYCLES.values()])
+    wide = per.join(totals, ["brand_id", "mi"], "left").where(F.col("month") >= F.lit(FROM_2020))
+    pieces = ", ".join(
+        f"{t}, '{label}', rp_{m}, o_{m}, g_{m}, wo_{m}, wg_{m}"
+        for t, (m, label) in CYCLES.items())
+    long = wide.select(
+        "brand_id", "month", "payment_user_count",
+        F.expr(f"stack({len(CYCLES)}, {pieces}) AS (rp_type, cycle, rp_user_count, "
+               "rp_order_count, rp_gmv, w_orders, w_gmv)"))
+    return long.select(
+        F.date_format("month", "yyyy-MM").alias("month_code"), F.col("rp_type").cast("int"),
+        "cycle", "brand_id", F.col("payment_user_count").cast("bigint"),
+        F.col("rp_user_count").cast("bigint"),
+        ratio("rp_user_count", "payment_user_count").alias("rp_rate"),
+        F.coalesce(F.col("rp_order_count"), F.lit(0)).cast("bigint").alias("rp_order_count"),
+        ratio("rp_order_count", "w_orders").alias("rp_order_per"),
+        F.coalesce(F.col("rp_gmv"), F.lit(0)).cast("decimal(28,2)").alias("rp_gmv"),
+        ratio("rp_gmv", "w_gmv").alias("rp_gmv_per"))
 
 
 def brand_repurchase_rates(order_lines: DataFrame, as_of: DateLike = DEFAULT_AS_OF) -> DataFrame:
@@ -414,9 +425,10 @@ def platform_recruitment_targets(level_changes: DataFrame,
     monthly = apps.groupBy(month_index("audit_at").alias("mi"), "applay_level").agg(
         F.count(F.lit(1)).alias("n"))
     w = Window.partitionBy("applay_level").orderBy("mi").rangeBetween(-TARGET_HISTORY_MONTHS, -1)
-    months = monthly.select("mi").distinct().select(
-        F.explode(F.array(F.col("mi"), F.col("mi") + 1)).alias("mi")).distinct()
-    grid = months.join(monthly.select("applay_level").distinct())
+    # Each tier's month series, from its first approval to the month after its last.
+    span = monthly.groupBy("applay_level").agg(F.min("mi").alias("lo"), F.max("mi").alias("hi"))
+    grid = span.select("applay_level",
+                       F.explode(F.sequence("lo", F.col("hi") + 1)).alias("mi"))
     series = grid.join(monthly, ["mi", "applay_level"], "left").fillna(0, ["n"])
     tgt = series.select("mi", "applay_level",
                         F.ceil(F.sum("n").over(w) / F.lit(TARGET_HISTORY_MONTHS)).alias("t"))

@@ -91,3 +91,29 @@ def test_returning_users_match_brute_force(spark, root, duck):
     GROUP BY 1, 2, 3
     """
     assert rows_of_spark(df) == rows_of_duck(duck, sql)
+
+
+def test_repurchase_by_cycle_matches_brute_force(spark, root, duck):
+    df = marts.run_brand_repurchase_by_cycle(spark, root).select(
+        "month_code", "rp_type", "brand_id", "payment_user_count", "rp_user_count",
+        "rp_order_count", "rp_gmv")
+    sql = """
+    WITH l AS (SELECT DISTINCT * FROM order_lines WHERE dt = DATE '2021-06-30'),
+    b AS (SELECT user_id, brand_id, CAST(date_trunc('month', created_at) AS DATE) AS m,
+            count(DISTINCT order_id) AS o, sum(gmv) AS g
+          FROM l WHERE paid_at IS NOT NULL AND is_free_goods = 'N' AND is_zero_amount = 'N'
+            AND brand_type = 1 AND user_id IS NOT NULL AND brand_id IS NOT NULL GROUP BY 1, 2, 3),
+    c AS (SELECT * FROM (VALUES (1, 1), (2, 3), (3, 6), (4, 12)) t(rp_type, n)),
+    x AS (SELECT b.user_id, b.brand_id, b.m, c.rp_type,
+            (SELECT count(*) FROM b f WHERE f.user_id = b.user_id AND f.brand_id = b.brand_id
+               AND f.m > b.m AND f.m <= b.m + to_months(c.n)) AS k,
+            (SELECT sum(o) FROM b f WHERE f.user_id = b.user_id AND f.brand_id = b.brand_id
+               AND f.m > b.m AND f.m <= b.m + to_months(c.n)) AS fo,
+            (SELECT sum(g) FROM b f WHERE f.user_id = b.user_id AND f.brand_id = b.brand_id
+               AND f.m > b.m AND f.m <= b.m + to_months(c.n)) AS fg
+          FROM b, c)
+    SELECT strftime(m, '%Y-%m'), rp_type, brand_id, count(*), count(*) FILTER (WHERE k > 0),
+      CAST(coalesce(sum(fo), 0) AS BIGINT), coalesce(sum(fg), 0)
+    FROM x WHERE m >= DATE '2020-01-01' GROUP BY 1, 2, 3
+    """
+    assert rows_of_spark(df) == rows_of_duck(duck, sql)
