@@ -221,51 +221,49 @@ def brand_returning_users(order_lines: DataFrame, as_of: DateLike = DEFAULT_AS_O
     No buyer-month row is copied once per pool month.
     """
     lines = _lines(order_lines, as_of).where(F.col("goods_type") == 0)
-    rows = _buyer_brand_months(lines).select("user_id", "brand_id", "mi").repartition("user_id")
+    rows = _buyer_brand_months(lines).select("user_id", "brand_id", "mi")
     active = lines.where(F.col("user_id").isNotNull()).select(
         "user_id", F.col("mi").alias("a")).distinct()
     per_pair = Window.partitionBy("user_id", "brand_id").orderBy("mi")
-    rows = rows.select("user_id", "brand_id", "mi", F.lead("mi").over(per_pair).alias("nxt"),
-                       F.lag("mi").over(per_pair).alias("prv")).persist()
+    cycles = F.array(*[F.struct(F.lit(t).alias("cycle"), F.lit(m).alias("n"),
+                                F.lit(label).alias("cycle_name"))
+                       for t, (m, label) in CYCLES.items()])
+    # One row per buyer-brand purchase month and cycle (a constant four copies).
+    linked = rows.select("user_id", "brand_id", "mi", F.lead("mi").over(per_pair).alias("nxt"),
+                         F.lag("mi").over(per_pair).alias("prv"))
+    iv = linked.select("*", F.explode(cycles).alias("c")).select(
+        "user_id", "brand_id", "mi", "prv", "c.cycle", "c.n", "c.cycle_name",
+        (F.col("mi") + 1).alias("s"),
+        F.least(F.col("mi") + F.col("c.n"), F.coalesce(F.col("nxt"), F.col("mi") + F.col("c.n")))
+        .alias("e"))
+    keys = ["cycle", "cycle_name", "brand_id"]
+    deltas = (iv.select(*keys, F.col("s").alias("m"), F.lit(1).alias("d"))
+              .unionByName(iv.select(*keys, (F.col("e") + 1).alias("m"), F.lit(-1).alias("d")))
+              .groupBy(*keys, "m").agg(F.sum("d").alias("d")))
+    span = deltas.groupBy(*keys).agg(F.min("m").alias("lo"), F.max("m").alias("hi"))
+    series = span.select(*keys, F.explode(F.sequence("lo", "hi")).alias("m"))
+    pool = (series.join(deltas, [*keys, "m"], "left")
+            .select(*keys, "m", F.sum(F.coalesce("d", F.lit(0))).over(
+                Window.partitionBy(*keys).orderBy("m")
+                .rowsBetween(Window.unboundedPreceding, 0)).alias("user_pool"))
+            .where(F.col("user_pool") > 0))
+    ret = (iv.where(F.col("prv").isNotNull() & (F.col("mi") - F.col("prv") <= F.col("n")))
+           .groupBy(*keys, F.col("mi").alias("m")).agg(F.count(F.lit(1)).alias("ret_user_cnt")))
+    ret_all = (iv.join(active, "user_id")
+               .where((F.col("a") >= F.col("s")) & (F.col("a") <= F.col("e")))
+               .groupBy(*keys, F.col("a").alias("m"))
+               .agg(F.count(F.lit(1)).alias("ret_user_cnt_all")))
     last = month_index(F.lit(d_minus_1(as_of)))
     first = month_index(F.lit(FROM_2020))
-    parts = []
-    for rp_type, (months, label) in CYCLES.items():
-        iv = rows.select("user_id", "brand_id", (F.col("mi") + 1).alias("s"),
-                         F.least(F.col("mi") + months,
-                                 F.coalesce(F.col("nxt"), F.col("mi") + months)).alias("e"))
-        deltas = (iv.select("brand_id", F.col("s").alias("m"), F.lit(1).alias("d"))
-                  .unionByName(iv.select("brand_id", (F.col("e") + 1).alias("m"),
-                                         F.lit(-1).alias("d")))
-                  .groupBy("brand_id", "m").agg(F.sum("d").alias("d")))
-        span = deltas.groupBy("brand_id").agg(F.min("m").alias("lo"), F.max("m").alias("hi"))
-        series = span.select("brand_id", F.explode(F.sequence("lo", "hi")).alias("m"))
-        pool = (series.join(deltas, ["brand_id", "m"], "left")
-                .select("brand_id", "m", F.sum(F.coalesce("d", F.lit(0))).over(
-                    Window.partitionBy("brand_id").orderBy("m")
-                    .rowsBetween(Window.unboundedPreceding, 0)).alias("user_pool"))
-                .where(F.col("user_pool") > 0))
-        ret = rows.where(F.col("prv").isNotNull() & (F.col("mi") - F.col("prv") <= months)) \
-            .groupBy("brand_id", F.col("mi").alias("m")).agg(
-            F.count(F.lit(1)).alias("ret_user_cnt"))
-        ret_all = (iv.join(active, "user_id")
-                   .where((F.col("a") >= F.col("s")) & (F.col("a") <= F.col("e")))
-                   .groupBy("brand_id", F.col("a").alias("m"))
-                   .agg(F.count(F.lit(1)).alias("ret_user_cnt_all")))
-        out = pool.join(ret, ["brand_id", "m"], "left").join(ret_all, ["brand_id", "m"], "left")
-        out = out.where((F.col("m") >= first) & (F.col("m") <= last)).fillna(
-            0, ["ret_user_cnt", "ret_user_cnt_all"])
-        parts.append(out.select(
-            F.make_date((F.col("m") / 12).cast("int"), F.col("m") % 12 + 1, F.lit(1)).alias("date"),
-            "brand_id", F.lit(rp_type).alias("cycle"), F.lit(label).alias("cycle_name"),
-            F.col("user_pool").cast("bigint"), F.col("ret_user_cnt").cast("bigint"),
-            ratio("ret_user_cnt", "user_pool").alias("ret_rate"),
-            F.col("ret_user_cnt_all").cast("bigint"),
-            ratio("ret_user_cnt_all", "user_pool").alias("ret_rate_all")))
-    result = parts[0]
-    for p in parts[1:]:
-        result = result.unionByName(p)
-    return result
+    out = (pool.join(ret, [*keys, "m"], "left").join(ret_all, [*keys, "m"], "left")
+           .where((F.col("m") >= first) & (F.col("m") <= last))
+           .fillna(0, ["ret_user_cnt", "ret_user_cnt_all"]))
+    return out.select(
+        F.make_date((F.col("m") / 12).cast("int"), F.col("m") % 12 + 1, F.lit(1)).alias("date"),
+        "brand_id", F.col("cycle").cast("int"), "cycle_name", F.col("user_pool").cast("bigint"),
+        F.col("ret_user_cnt").cast("bigint"), ratio("ret_user_cnt", "user_pool").alias("ret_rate"),
+        F.col("ret_user_cnt_all").cast("bigint"),
+        ratio("ret_user_cnt_all", "user_pool").alias("ret_rate_all"))
 
 
 # ------------------------------------------------------------------------------- sales

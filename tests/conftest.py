@@ -23,6 +23,7 @@ def spark(tmp_path_factory):
     ckpt = str(tmp_path_factory.mktemp("ckpt"))
     session = build_session(master="local[4]", app_name="mercata-tests", shuffle_partitions=8,
                             extra={"spark.checkpoint.dir": ckpt,
+                                   "spark.sql.maxMetadataStringLength": "100000",
                                    "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("wh"))})
     yield session
 
