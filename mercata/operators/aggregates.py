@@ -1,10 +1,10 @@
-"""Aggregation helpers: conditional sums, filtered distinct counts, grouping sets."""
+"""Aggregation helpers: conditional sums, filtered distinct counts, ratios, priority picks."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
@@ -26,17 +26,6 @@ def count_distinct_where(col: str, cond_sql: str | None = None) -> Column:
     return F.expr(f"count(DISTINCT {col}) FILTER (WHERE {cond_sql})")
 
 
-def grouping_sets(df: DataFrame, sets: Sequence[Sequence[str]], cols: Sequence[str],
-                  *aggs: Column) -> DataFrame:
-    """``GROUP BY GROUPING SETS``: one scan and one shuffle for all subtotal levels.
-
-    ``grouping(col)`` remains available in ``aggs`` to tell a subtotal from a
-    real NULL key.
-    """
-    return df.groupingSets([[F.col(c) for c in s] for s in sets],
-                           *[F.col(c) for c in cols]).agg(*aggs)
-
-
 def ratio(num: str | Column, den: str | Column) -> Column:
     """``num / den`` as a double; NULL for a zero or NULL divisor, never an error."""
     n = F.col(num) if isinstance(num, str) else num

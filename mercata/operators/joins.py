@@ -1,0 +1,47 @@
+"""Join helpers with the source warehouse's semantics."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from mercata.functions.columns import null_safe_join_condition
+
+
+def left_lookup(fact: DataFrame, dim: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Enrich ``fact`` with ``dim`` columns, keeping unmatched fact rows."""
+    return fact.join(dim, list(on), "left")
+
+
+def semi_join(df: DataFrame, other: DataFrame, on: Sequence[str]) -> DataFrame:
+    """``key IN (SELECT key FROM other)``: repeated keys in ``other`` never repeat rows."""
+    return df.join(other.select(*on), list(on), "left_semi")
+
+
+def not_in_anti_join(df: DataFrame, other: DataFrame, key: str, other_key: str | None = None
+                     ) -> DataFrame:
+    """``key NOT IN (SELECT other_key FROM other)`` with SQL's NULL rules.
+
+    A row with a NULL key is dropped, and a single NULL among ``other``'s keys
+    empties the result. Spark plans this as a null-aware anti join (a hash
+    join when the subquery side is small), not as a plain ``left_anti``.
+    """
+    sub = other.select(F.col(other_key or key).alias("_not_in_key"))
+    return df.sparkSession.sql(
+        f"SELECT * FROM {{df}} WHERE `{key}` NOT IN (SELECT _not_in_key FROM {{sub}})",
+        df=df, sub=sub)
+
+
+def existence_flag(df: DataFrame, other: DataFrame, on: Sequence[str], name: str) -> DataFrame:
+    """Add a 0/1 column telling whether the row's keys occur in ``other`` (NULLs never match)."""
+    keys = other.select(*on).distinct().withColumn(name, F.lit(1))
+    return df.join(keys, list(on), "left").withColumn(name, F.coalesce(F.col(name), F.lit(0)))
+
+
+def null_safe_left_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Left join where NULL keys match each other (NULL forms a group of its own)."""
+    cond = null_safe_join_condition(left, right, on)
+    rest = [c for c in right.columns if c not in set(on)]
+    return left.join(right, cond, "left").select(left["*"], *[right[c] for c in rest])

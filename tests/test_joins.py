@@ -1,0 +1,27 @@
+from mercata.operators import joins
+
+
+def test_not_in_follows_sql_null_rules(spark):
+    facts = spark.createDataFrame([(1, "a"), (2, "b"), (None, "c")], "k int, v string")
+    listed = spark.createDataFrame([(2,)], "k int")
+    assert sorted(r.v for r in joins.not_in_anti_join(facts, listed, "k").collect()) == ["a"]
+    with_null = spark.createDataFrame([(2,), (None,)], "k int")
+    assert joins.not_in_anti_join(facts, with_null, "k").count() == 0
+    plan = joins.not_in_anti_join(facts, listed, "k")._jdf.queryExecution().executedPlan() \
+        .toString()
+    assert "BroadcastNestedLoopJoin" not in plan
+
+
+def test_existence_flag_and_semi_join(spark):
+    facts = spark.createDataFrame([(1,), (2,), (None,)], "k int")
+    other = spark.createDataFrame([(1,), (1,), (None,)], "k int")
+    flags = {r.k: r.seen for r in joins.existence_flag(facts, other, ["k"], "seen").collect()}
+    assert flags == {1: 1, 2: 0, None: 0}
+    assert joins.semi_join(facts, other, ["k"]).count() == 1
+
+
+def test_null_safe_left_join_groups_nulls(spark):
+    left = spark.createDataFrame([(None, 1), (2, 2)], "k int, a int")
+    right = spark.createDataFrame([(None, 10)], "k int, b int")
+    out = {r.a: r.b for r in joins.null_safe_left_join(left, right, ["k"]).collect()}
+    assert out == {1: 10, 2: None}
