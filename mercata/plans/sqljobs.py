@@ -73,9 +73,9 @@ def materialize_sql_jobs(spark: SparkSession, jobs: list[SqlJob], tables: dict[s
             plan.append((job, None, None))
     run = as_date(as_of)
     status = []
-    for job, verdict, reason in plan:
-        if verdict:
-            status.append((job.name, job.target, verdict, None, reason))
+    for job, outcome, reason in plan:
+        if outcome:
+            status.append((job.name, job.target, outcome, None, reason))
             continue
         try:
             used = {k: v for k, v in tables.items() if "{" + k + "}" in job.sql}
