@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 #: Settings applied by :func:`build_session`. Adaptive execution re-plans joins
@@ -56,7 +57,12 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         configured = spark.sparkContext.getCheckpointDir()
     if not configured:
         configured = tempfile.mkdtemp(prefix="mercata-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", configured)
+        try:
+            spark.conf.set("spark.checkpoint.dir", configured)
+        except AnalysisException:
+            # Some sessions refuse runtime changes to core settings; the
+            # context's checkpoint folder set below is then the record.
+            pass
     spark.sparkContext.setCheckpointDir(configured)
     return configured
 
