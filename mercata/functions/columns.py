@@ -18,11 +18,6 @@ def _c(col: str | Column) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
-def month_label(col: str | Column) -> Column:
-    """``yyyy-MM`` label of a date or timestamp."""
-    return F.date_format(_c(col), "yyyy-MM")
-
-
 def month_index(col: str | Column) -> Column:
     """Months since year 0, so that "next calendar month" is ``+ 1``."""
     c = _c(col)
@@ -46,12 +41,6 @@ def sharer_label(col: str | Column = "is_sharer") -> Column:
     return F.when(_c(col) == F.lit(1), F.lit("sharer")).otherwise(F.lit("buyer"))
 
 
-def period_start(ts: str | Column, grain: str) -> Column:
-    """Start of the hour/day/month/year holding ``ts``, as a timestamp."""
-    unit = {"hour": "hour", "day": "day", "month": "month", "year": "year"}[grain]
-    return F.date_trunc(unit, _c(ts))
-
-
 def null_safe_join_condition(left: DataFrame, right: DataFrame, keys: Iterable[str]) -> Column:
     """Equality on every key where two NULLs match (``<=>``)."""
     cond = None

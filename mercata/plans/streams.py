@@ -24,6 +24,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mercata.functions.columns import safe_int
 from mercata.plans.common import valid_lines
 from mercata.plans.cubes import brand_lookup
 from mercata.session import work_dir
@@ -123,7 +124,7 @@ def hourly_brand_uv(events: DataFrame) -> DataFrame:
 def _event_rows(visits: DataFrame, known: DataFrame) -> DataFrame:
     rows = visits.where(F.col("brand_id").isNotNull()).select(
         F.date_trunc("hour", "event_time").cast("timestamp_ntz").alias("hour"),
-        F.trim("brand_id").try_cast("int").alias("_num"), "user_id",
+        safe_int("brand_id").alias("_num"), "user_id",
         F.xxhash64("dt", "event_time", "user_id", "brand_id", "event_type").alias("row_key"))
     rows = rows.join(known, rows["_num"] == known["_known_brand"], "left")
     return rows.select(F.to_date("hour").alias("day"), "hour",
