@@ -174,3 +174,23 @@ def run_hourly_brand_uv_stream(spark: SparkSession, root: str) -> DataFrame:
     start_hourly_brand_uv_stream(spark, stream_source(root, "product_visits"), brands,
                                  target).awaitTermination()
     return read_hourly_brand_uv(spark, target)
+
+
+#: DuckDB statement of the paid-orders stream's final result (the batch computation).
+PAID_ORDERS_DAILY_STREAM_SQL = """
+SELECT CAST(paid_at AS DATE), brand_type, sum(gmv), sum(order_goods_amount), count(DISTINCT user_id),
+  count(DISTINCT order_id)
+FROM (SELECT DISTINCT * FROM order_lines WHERE dt = DATE '2021-06-30')
+WHERE paid_at IS NOT NULL AND is_free_goods = 'N' AND is_zero_amount = 'N'
+GROUP BY 1, 2
+"""
+
+#: DuckDB statement of the hourly brand visitor stream's final result.
+HOURLY_BRAND_UV_STREAM_SQL = """
+WITH b AS (SELECT DISTINCT brand_id FROM brands WHERE dt = DATE '2021-06-30'),
+e AS (SELECT DISTINCT * FROM product_visits WHERE brand_id IS NOT NULL)
+SELECT date_trunc('hour', event_time), b.brand_id, count(DISTINCT user_id), count(*)
+FROM e LEFT JOIN b ON b.brand_id = CASE WHEN regexp_full_match(trim(e.brand_id), '[+-]?[0-9]+')
+                                       THEN TRY_CAST(trim(e.brand_id) AS INTEGER) END
+GROUP BY 1, 2
+"""

@@ -4,32 +4,15 @@ from conftest import rows_of_duck, rows_of_spark
 
 from mercata.plans import streams
 
-PAID_SQL = """
-SELECT CAST(paid_at AS DATE), brand_type, sum(gmv), sum(order_goods_amount), count(DISTINCT user_id),
-  count(DISTINCT order_id)
-FROM (SELECT DISTINCT * FROM order_lines WHERE dt = DATE '2021-06-30')
-WHERE paid_at IS NOT NULL AND is_free_goods = 'N' AND is_zero_amount = 'N'
-GROUP BY 1, 2
-"""
-
-UV_SQL = """
-WITH b AS (SELECT DISTINCT brand_id FROM brands WHERE dt = DATE '2021-06-30'),
-e AS (SELECT DISTINCT * FROM product_visits WHERE brand_id IS NOT NULL)
-SELECT date_trunc('hour', event_time), b.brand_id, count(DISTINCT user_id), count(*)
-FROM e LEFT JOIN b ON b.brand_id = CASE WHEN regexp_full_match(trim(e.brand_id), '[+-]?[0-9]+')
-                                       THEN TRY_CAST(trim(e.brand_id) AS INTEGER) END
-GROUP BY 1, 2
-"""
-
 
 def test_paid_orders_stream_equals_batch(spark, root, duck):
     assert rows_of_spark(streams.run_paid_orders_daily_stream(spark, root)) == \
-        rows_of_duck(duck, PAID_SQL)
+        rows_of_duck(duck, streams.PAID_ORDERS_DAILY_STREAM_SQL)
 
 
 def test_hourly_uv_stream_equals_batch(spark, root, duck):
     assert rows_of_spark(streams.run_hourly_brand_uv_stream(spark, root)) == \
-        rows_of_duck(duck, UV_SQL)
+        rows_of_duck(duck, streams.HOURLY_BRAND_UV_STREAM_SQL)
 
 
 def test_stream_restart_with_repeats_and_late_files(spark, root, duck, tmp_path):
@@ -50,4 +33,4 @@ def test_stream_restart_with_repeats_and_late_files(spark, root, duck, tmp_path)
     streams.start_paid_orders_daily_stream(spark, glob, target, max_files_per_trigger=1) \
         .awaitTermination()
     assert rows_of_spark(streams.read_paid_orders_daily(spark, target)) == \
-        rows_of_duck(duck, PAID_SQL)
+        rows_of_duck(duck, streams.PAID_ORDERS_DAILY_STREAM_SQL)
