@@ -99,3 +99,8 @@ def test_sql_jobs_reject_duplicates_and_isolate_failures(spark, root, tmp_path):
 def test_default_sql_folder_runs(spark, root):
     out = sqljobs.run_materialize_sql_jobs(spark, root).collect()
     assert out and all(r.status == "ok" and r.rows_written > 0 for r in out)
+
+
+def test_freshness_matches_sql(spark, root, duck):
+    from conftest import assert_same
+    assert_same(pub.run_table_freshness(spark, root), duck, serving.TABLE_FRESHNESS_SQL)
