@@ -642,3 +642,60 @@ BATCH_REPORTS = {
     "platform_funnel_by_level": lambda t, d: platform_funnel_by_level(
         t["product_visits"], t["platform_visits"], t["order_lines"], t["members"], d),
 }
+
+
+# DuckDB statements of some mart-level reports at the default run date.
+
+_VALID_SQL = """
+WITH l AS (SELECT DISTINCT * FROM order_lines WHERE dt = DATE '2021-06-30'),
+k AS (SELECT *, CAST(date_trunc('month', created_at) AS DATE) AS month,
+        CAST(created_at AS DATE) AS day,
+        CASE WHEN upgrade_gift_type IN (1, 2, 3, 4, 5) THEN 1 ELSE 0 END AS goods_type
+      FROM l WHERE paid_at IS NOT NULL AND is_free_goods = 'N' AND is_zero_amount = 'N')
+"""
+
+BRAND_PENETRATION_MONTHLY_SQL = _VALID_SQL + """,
+y AS (SELECT * FROM k WHERE month >= DATE '2019-01-01'),
+d AS (SELECT month, max(day) AS date FROM y GROUP BY month),
+pl AS (SELECT month, level_by_order_new AS lv, count(DISTINCT user_id) AS u FROM y GROUP BY 1, 2
+       UNION ALL SELECT month, 99, count(DISTINCT user_id) FROM y GROUP BY 1),
+br AS (SELECT month, brand_id, level_by_order_new AS lv, count(DISTINCT user_id) AS p FROM y
+       GROUP BY 1, 2, 3
+       UNION ALL SELECT month, brand_id, 99, count(DISTINCT user_id) FROM y GROUP BY 1, 2)
+SELECT strftime(br.month, '%Y-%m'), d.date, br.brand_id, br.lv, pl.u, br.p,
+  CASE WHEN pl.u > 0 THEN br.p / pl.u END
+FROM br JOIN pl ON pl.month = br.month AND pl.lv IS NOT DISTINCT FROM br.lv
+JOIN d ON d.month = br.month
+"""
+
+BARCODE_PENETRATION_MONTH_END_SQL = _VALID_SQL + """,
+e AS (SELECT DISTINCT month, day FROM k WHERE day = last_day(day)),
+pl AS (SELECT month, count(DISTINCT user_id) AS u FROM k GROUP BY 1),
+br AS (SELECT month, bar_code, count(DISTINCT user_id) AS r FROM k
+       WHERE bar_code IS NOT NULL AND trim(bar_code) <> '' GROUP BY 1, 2)
+SELECT e.day, br.bar_code, 0, pl.u, br.r, br.r / pl.u
+FROM br JOIN pl USING (month) JOIN e USING (month)
+WHERE br.r / pl.u > 0
+"""
+
+PLATFORM_NEW_OLD_SALES_SQL = _VALID_SQL + """,
+f AS (SELECT user_id, min(month) AS first_month FROM k GROUP BY user_id)
+SELECT k.month, coalesce(CAST(f.first_month = k.month AS INT), 0) AS is_new,
+  level_by_order_new, goods_type, sum(gmv),
+  sum(CASE WHEN is_buy_refund_same_month = 'Y' THEN gmv ELSE 0 END),
+  count(DISTINCT k.user_id), count(DISTINCT order_id), CAST(sum(count_coll) AS BIGINT)
+FROM k LEFT JOIN f ON f.user_id = k.user_id
+GROUP BY ALL
+"""
+
+BRAND_MONTH_TARGETS_SQL = """
+WITH f AS (SELECT CASE WHEN regexp_full_match(trim(brand_id), '[+-]?[0-9]+')
+                       THEN TRY_CAST(trim(brand_id) AS BIGINT) END AS b,
+             strftime(predict_time, '%Y-%m') AS pm, sum(gmv) AS g
+           FROM forecast WHERE dt = date_trunc('month', predict_time) - INTERVAL 1 MONTH
+           GROUP BY 1, 2),
+n AS (SELECT DISTINCT brand_id, brand_name FROM brands WHERE dt = DATE '2021-06-30')
+SELECT f.pm, f.b, n.brand_name, f.g, CAST(f.pm || '-01' AS DATE)
+FROM f LEFT JOIN n ON n.brand_id = f.b
+WHERE f.b IS NOT NULL AND f.b <> 0 AND f.pm >= '2021-01'
+"""

@@ -117,3 +117,14 @@ def test_repurchase_by_cycle_matches_brute_force(spark, root, duck):
     FROM x WHERE m >= DATE '2020-01-01' GROUP BY 1, 2, 3
     """
     assert rows_of_spark(df) == rows_of_duck(duck, sql)
+
+
+@pytest.mark.parametrize("run,sql", [
+    (marts.run_brand_penetration_monthly, marts.BRAND_PENETRATION_MONTHLY_SQL),
+    (marts.run_barcode_penetration_month_end, marts.BARCODE_PENETRATION_MONTH_END_SQL),
+    (marts.run_platform_new_old_sales, marts.PLATFORM_NEW_OLD_SALES_SQL),
+    (marts.run_brand_month_targets, marts.BRAND_MONTH_TARGETS_SQL),
+], ids=["penetration", "barcode_penetration", "platform_new_old", "targets"])
+def test_mart_reports_match_sql(spark, root, duck, run, sql):
+    from conftest import assert_same
+    assert_same(run(spark, root), duck, sql)
