@@ -699,3 +699,36 @@ SELECT f.pm, f.b, n.brand_name, f.g, CAST(f.pm || '-01' AS DATE)
 FROM f LEFT JOIN n ON n.brand_id = f.b
 WHERE f.b IS NOT NULL AND f.b <> 0 AND f.pm >= '2021-01'
 """
+
+BRAND_NEW_OLD_SALES_SQL = _VALID_SQL + """,
+b AS (SELECT * FROM k WHERE brand_id IS NOT NULL),
+f AS (SELECT user_id, brand_id, min(month) AS first_month FROM b GROUP BY 1, 2)
+SELECT b.month, b.brand_id, coalesce(CAST(f.first_month = b.month AS INT), 0), goods_type,
+  level_by_order_new, sum(gmv), sum(CASE WHEN is_buy_refund_same_month = 'Y' THEN gmv ELSE 0 END),
+  CAST(sum(count_coll) AS BIGINT), count(DISTINCT b.user_id), count(DISTINCT order_id),
+  count(DISTINCT bar_code)
+FROM b LEFT JOIN f ON f.user_id = b.user_id AND f.brand_id = b.brand_id
+GROUP BY ALL
+"""
+
+
+def _half_up_sql(num: str, den: str) -> str:
+    """Exact half-up rounding of a money ratio to 2 places (DuckDB divides decimals in double)."""
+    return (f"CASE WHEN {den} > 0 THEN ((CAST({num} * 100 AS HUGEINT) * 2 + {den}) "
+            f"// (2 * {den})) / 100 END")
+
+
+BARCODE_MONTHLY_SALES_SQL = _VALID_SQL + f""",
+f AS (SELECT user_id, min(month) AS first_month FROM k GROUP BY user_id),
+a AS (SELECT k.month, CAST(f.first_month = k.month AS INT) AS n, level_by_order_new AS lv,
+        goods_type, brand_id, bar_code, sum(gmv) AS gmv,
+        sum(CASE WHEN is_buy_refund_same_month = 'Y' THEN gmv ELSE 0 END) AS refund,
+        count(DISTINCT k.user_id) AS u, count(DISTINCT order_id) AS o,
+        CAST(sum(count_coll) AS BIGINT) AS q
+      FROM k LEFT JOIN f ON f.user_id = k.user_id
+      WHERE brand_type = 1 AND k.month >= DATE '2020-01-01'
+      GROUP BY ALL)
+SELECT month, n, lv, goods_type, brand_id, bar_code, gmv, refund, u, o, q,
+  {_half_up_sql("gmv", "u")}, {_half_up_sql("gmv", "o")}
+FROM a WHERE gmv > 0
+"""
