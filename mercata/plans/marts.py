@@ -732,3 +732,25 @@ SELECT month, n, lv, goods_type, brand_id, bar_code, gmv, refund, u, o, q,
   {_half_up_sql("gmv", "u")}, {_half_up_sql("gmv", "o")}
 FROM a WHERE gmv > 0
 """
+
+WATCHLIST_DAILY_SALES_SQL = _VALID_SQL + f""",
+w AS (SELECT bar_code FROM k WHERE brand_type = 1 GROUP BY bar_code
+      HAVING min(day) >= DATE '2021-01-01'),
+fd AS (SELECT user_id, min(day) AS first_day FROM k GROUP BY user_id),
+g AS (SELECT DISTINCT goods_code, goods_name, english_name FROM goods
+      WHERE dt = DATE '2021-06-30' AND del_flag <> 1),
+a AS (SELECT k.day, k.brand_id, k.bar_code,
+        CASE WHEN goods_type = 1 THEN 'gift pack' ELSE 'regular' END AS gt,
+        level_by_order_new AS lv,
+        CASE WHEN fd.first_day = k.day THEN 'New' ELSE 'Repurchase' END AS ct,
+        max(brand_name) AS bn, sum(gmv) AS gmv, CAST(sum(count_coll) AS BIGINT) AS units,
+        count(DISTINCT k.user_id) AS cu, count(DISTINCT order_id) AS o
+      FROM k JOIN w ON w.bar_code = k.bar_code LEFT JOIN fd ON fd.user_id = k.user_id
+      WHERE k.brand_type = 1 AND k.day >= DATE '2021-01-01'
+      GROUP BY ALL)
+SELECT a.day, CAST(year(date_trunc('week', a.day)) AS VARCHAR) || '-W' || lpad(CAST(weekofyear(a.day) AS VARCHAR), 2, '0'),
+  a.brand_id, a.bn, a.bar_code, g.goods_name, g.english_name, a.gt, a.lv, a.ct, a.gmv, a.units,
+  a.units, a.cu, a.o, {_half_up_sql("a.gmv", "a.cu")}, {_half_up_sql("a.gmv", "a.o")},
+  round(a.units / a.cu, 2), round(a.units / a.o, 2), {_half_up_sql("a.gmv", "a.units")}
+FROM a JOIN g ON g.goods_code = a.bar_code
+"""
