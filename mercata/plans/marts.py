@@ -754,3 +754,25 @@ SELECT a.day, CAST(year(date_trunc('week', a.day)) AS VARCHAR) || '-W' || lpad(C
   round(a.units / a.cu, 2), round(a.units / a.o, 2), {_half_up_sql("a.gmv", "a.units")}
 FROM a JOIN g ON g.goods_code = a.bar_code
 """
+
+_FUNNEL_DAYS_SQL = """
+WITH ev AS (SELECT CAST(event_time AS DATE) AS day, user_id, lower(trim(event_type)) AS ev
+            FROM product_visits
+            UNION ALL SELECT CAST(event_time AS DATE), user_id, 'visit' FROM platform_visits),
+d AS (SELECT user_id, day, max(CASE WHEN ev = 'visit' THEN 1 ELSE 0 END) AS visit,
+        max(CASE WHEN ev <> 'visit' THEN 1 ELSE 0 END) AS goods,
+        max(CASE WHEN ev = 'addcart' THEN 1 ELSE 0 END) AS ac,
+        max(CASE WHEN ev IN ('addcart', 'buynow') THEN 1 ELSE 0 END) AS ab,
+        max(CASE WHEN ev = 'buynow' THEN 1 ELSE 0 END) AS bn,
+        max(CASE WHEN ev = 'pay' THEN 1 ELSE 0 END) AS pay
+      FROM ev WHERE user_id IS NOT NULL GROUP BY 1, 2),
+n AS (SELECT *, CASE WHEN day = min(day) OVER (PARTITION BY user_id) THEN '1' ELSE '0' END AS lt
+      FROM d)
+"""
+_FUNNEL_SUMS_SQL = "sum(greatest(visit, goods)), sum(goods), sum(ac), sum(ab), sum(bn), sum(pay)"
+
+PLATFORM_FUNNEL_BY_LOGIN_SQL = _FUNNEL_DAYS_SQL + f"""
+SELECT day, 'all', CASE lt WHEN '0' THEN '2' ELSE lt END, {_FUNNEL_SUMS_SQL} FROM n GROUP BY day, lt
+UNION ALL
+SELECT day, 'all', '0', {_FUNNEL_SUMS_SQL} FROM n GROUP BY day
+"""
