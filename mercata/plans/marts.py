@@ -776,3 +776,16 @@ SELECT day, 'all', CASE lt WHEN '0' THEN '2' ELSE lt END, {_FUNNEL_SUMS_SQL} FRO
 UNION ALL
 SELECT day, 'all', '0', {_FUNNEL_SUMS_SQL} FROM n GROUP BY day
 """
+
+PLATFORM_FUNNEL_BY_LEVEL_SQL = _FUNNEL_DAYS_SQL + f""",
+c AS (SELECT user_id, max(id_code) AS id_code
+      FROM (SELECT DISTINCT * FROM order_lines WHERE dt = DATE '2021-06-30')
+      WHERE user_id IS NOT NULL AND id_code IS NOT NULL GROUP BY user_id),
+m AS (SELECT DISTINCT id_code, level FROM members WHERE dt = DATE '2021-06-30'),
+ul AS (SELECT c.user_id, m.level FROM c JOIN m USING (id_code)),
+x AS (SELECT n.*, ul.level FROM n LEFT JOIN ul USING (user_id))
+SELECT day, 'all', CASE WHEN level = 99 THEN 0 ELSE level END, {_FUNNEL_SUMS_SQL}
+FROM x GROUP BY day, level
+UNION ALL
+SELECT day, 'all', 0, {_FUNNEL_SUMS_SQL} FROM x GROUP BY day
+"""
