@@ -789,3 +789,24 @@ FROM x GROUP BY day, level
 UNION ALL
 SELECT day, 'all', 0, {_FUNNEL_SUMS_SQL} FROM x GROUP BY day
 """
+
+BRAND_REPURCHASE_RATES_SQL = _VALID_SQL + """,
+b AS (SELECT user_id, brand_id, month, min(level_by_order_new) AS lv
+      FROM k WHERE brand_type = 1 AND user_id IS NOT NULL AND brand_id IS NOT NULL
+      GROUP BY 1, 2, 3),
+f AS (SELECT b.*,
+        EXISTS (SELECT 1 FROM b p WHERE p.user_id = b.user_id AND p.brand_id = b.brand_id
+                AND p.month < b.month AND p.month >= b.month - INTERVAL 1 MONTH)::INT AS r1,
+        EXISTS (SELECT 1 FROM b p WHERE p.user_id = b.user_id AND p.brand_id = b.brand_id
+                AND p.month < b.month AND p.month >= b.month - INTERVAL 3 MONTH)::INT AS r3,
+        EXISTS (SELECT 1 FROM b p WHERE p.user_id = b.user_id AND p.brand_id = b.brand_id
+                AND p.month < b.month AND p.month >= b.month - INTERVAL 6 MONTH)::INT AS r6,
+        EXISTS (SELECT 1 FROM b p WHERE p.user_id = b.user_id AND p.brand_id = b.brand_id
+                AND p.month < b.month AND p.month >= b.month - INTERVAL 12 MONTH)::INT AS r12
+      FROM b WHERE b.month >= DATE '2020-01-01'),
+g AS (SELECT month, brand_id, lv, count(*) AS u, sum(r1) AS s1, sum(r3) AS s3, sum(r6) AS s6,
+        sum(r12) AS s12 FROM f GROUP BY 1, 2, 3
+      UNION ALL
+      SELECT month, brand_id, 99, count(*), sum(r1), sum(r3), sum(r6), sum(r12) FROM f GROUP BY 1, 2)
+SELECT month, brand_id, lv, u, s1, s3, s6, s12, s1 / u, s3 / u, s6 / u, s12 / u FROM g
+"""

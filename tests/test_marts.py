@@ -129,8 +129,9 @@ def test_repurchase_by_cycle_matches_brute_force(spark, root, duck):
     (marts.run_watchlist_daily_sales, marts.WATCHLIST_DAILY_SALES_SQL),
     (marts.run_platform_funnel_by_login, marts.PLATFORM_FUNNEL_BY_LOGIN_SQL),
     (marts.run_platform_funnel_by_level, marts.PLATFORM_FUNNEL_BY_LEVEL_SQL),
+    (marts.run_brand_repurchase_rates, marts.BRAND_REPURCHASE_RATES_SQL),
 ], ids=["penetration", "barcode_penetration", "platform_new_old", "targets", "brand_new_old",
-        "barcode_monthly", "watchlist", "funnel_by_login", "funnel_by_level"])
+        "barcode_monthly", "watchlist", "funnel_by_login", "funnel_by_level", "repurchase_rates"])
 def test_mart_reports_match_sql(spark, root, duck, run, sql):
     from conftest import assert_same
     assert_same(run(spark, root), duck, sql)
