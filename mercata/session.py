@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import zipfile
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
@@ -75,3 +76,24 @@ def work_dir(spark: SparkSession, name: str) -> str:
     """
     root = ensure_checkpoint_dir(spark)
     return root.rstrip("/") + "/" + name if "://" in root else os.path.join(root, name)
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Give Python tasks this library, also where the executors don't have it installed.
+
+    The package's source is zipped once per Spark application and handed to Spark, which serves it
+    to the executors.
+    """
+    context = spark.sparkContext
+    if getattr(context, "_mercata_shipped", False):
+        return
+    package = os.path.dirname(os.path.realpath(__file__))
+    archive = os.path.join(os.path.realpath(tempfile.mkdtemp(prefix="mercata-lib-")), "mercata.zip")
+    with zipfile.ZipFile(archive, "w") as out:
+        for folder, _, names in os.walk(package):
+            for name in names:
+                if name.endswith(".py"):
+                    path = os.path.join(folder, name)
+                    out.write(path, os.path.relpath(path, os.path.dirname(package)))
+    context.addPyFile(archive)
+    context._mercata_shipped = True
