@@ -27,6 +27,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from mercata.llm.bit_filter import BitFilter
 from mercata.llm.components import connected_components
@@ -147,24 +148,25 @@ def list_pairs(percent: int, all_pairs: bool):
 
 
 def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """doc_id, n_shingles and component_id of every document.
+    """doc_id, n_shingles, component_id, text_key and represents for every document.
 
     Documents are linked when their sets share ``percent`` of their union; ``component_id`` is the
-    smallest doc_id that links lead to.
+    smallest doc_id that links lead to. ``text_key`` hashes the text, to find the row again where
+    ids repeat; ``represents`` marks the document that stands for its group.
     """
     if not 70 <= percent <= 100:
         raise ValueError("the index finds pairs that are at least 70 percent similar")
     spark = docs.sparkSession
     ship_library(spark)
     ensure_checkpoint_dir(spark)
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    docs = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_key"))
 
     def name_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches):
             found = ShingleSets(batch.column("text"), width)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(found.names), pa.array(found.sizes)],
-                ["doc_id", "name", "size"])
+                [batch.column("doc_id"), batch.column("text_key"), pa.array(found.names),
+                 pa.array(found.sizes)], ["doc_id", "text_key", "name", "size"])
 
     def all_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches):
@@ -234,18 +236,36 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     rest = pairs_of(connected_components(links))
     component = connected_components(links.union(links_of(rest)))
 
-    members = (docs.mapInArrow(name_sets, "doc_id long, name binary, size int")
+    members = (docs.mapInArrow(name_sets, "doc_id long, text_key long, name binary, size int")
                .join(component.withColumnRenamed("node", "name"), "name", "left")
-               .select("doc_id", "size", F.coalesce("component", "name").alias("component"))
-               .checkpoint())
-    smallest = (members.where("size > 0").groupBy("component")
-                .agg(F.min("doc_id").alias("component_id")))
-    return (members.join(smallest, "component", "left")
+               .select("doc_id", "text_key", "size",
+                       F.coalesce("component", "name").alias("component")).checkpoint())
+    row = F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")
+    first = members.where("size > 0").groupBy("component").agg(F.min(row).alias("first"))
+    return (members.join(first, "component", "left")
             .select("doc_id", F.col("size").cast("long").alias("n_shingles"),
-                    F.when(F.col("size") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
-                    .alias("component_id")))
+                    F.when(F.col("size") > 0, F.col("first.doc_id")).otherwise(F.col("doc_id"))
+                    .alias("component_id"),
+                    "text_key", ((F.col("size") == 0) | (F.col("first") == row))
+                    .alias("represents")))
+
+
+def drop_similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """One document of each group of similar ones, and all blank ones, with all their columns."""
+    stays = (similar_groups(docs, width, percent).where("represents")
+             .select(F.coalesce("doc_id", F.lit(-1)).alias("_id"),
+                     F.col("doc_id").isNull().alias("_no_id"), F.col("text_key").alias("_text")))
+    keyed = docs.select(F.struct(*docs.columns).alias("_row"),
+                        F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("_id"),
+                        F.col("doc_id").isNull().alias("_no_id"),
+                        F.xxhash64("text").alias("_text"))
+    keys = ["_id", "_no_id", "_text"]
+    copy = F.row_number().over(Window.partitionBy(*keys).orderBy(F.lit(1)))
+    return (keyed.join(stays, keys, "left_semi").withColumn("_copy", copy)
+            .where("_copy = 1").select("_row.*"))
 
 
 def join_similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of all documents that share 90 percent of their three-word shingles."""
-    return similar_groups(read_table(spark, sf_dir, "documents"), width=3, percent=90)
+    groups = similar_groups(read_table(spark, sf_dir, "documents"), width=3, percent=90)
+    return groups.select("doc_id", "n_shingles", "component_id")

@@ -56,18 +56,18 @@ def source_targets(sizes: DataFrame, weights: list[float], share: float,
 
 def mix_sources(docs: DataFrame, weights: list[float], share: float = 1.0, most_epochs: int = 2,
                 whole_documents: bool = False, seed: int = 42) -> DataFrame:
-    """One row per document: doc_id, size, source_size, target, epochs and part (words).
+    """One row per document: doc_id, text_key, source, size, source_size, target, epochs and part.
 
     The mix reads a document ``epochs`` times in full and then ``part`` of its words. With
     ``whole_documents`` the last document of a source is taken in full or not at all, whichever
-    comes closer to the target.
+    comes closer to the target. ``text_key`` hashes the text, to find the row where ids repeat.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     size = F.regexp_count("text", F.lit(WORD)).cast("long")
     u = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "size"), 11) + 0.5) / float(1 << 53)
     sized = (docs.select("doc_id", "source", F.coalesce(size, F.lit(0)).alias("size"),
                          F.coalesce("text", F.lit("")).alias("text"))
-             .select("doc_id", "source", "size",
+             .select("doc_id", "source", "size", F.xxhash64("text").alias("text_key"),
                      F.pow(u, 1 / ordinary_length(F.col("text"), F.col("size"))).alias("key"))
              .withColumn("range", F.floor((1 - F.col("key")) * KEY_RANGES))
              .checkpoint())
@@ -83,7 +83,7 @@ def mix_sources(docs: DataFrame, weights: list[float], share: float = 1.0, most_
               .select("_source", F.col("range").alias("_range"), "before_range", "source_size",
                       "target"))
     earlier = (Window.partitionBy("source", "range")
-               .orderBy(F.desc("key"), "doc_id", "size")
+               .orderBy(F.desc("key"), "doc_id", "text_key")
                .rowsBetween(Window.unboundedPreceding, -1))
     placed = sized.withColumn("before", F.coalesce(F.sum("size").over(earlier), F.lit(0)))
     epochs = F.when(F.col("source_size") > 0,
@@ -96,10 +96,28 @@ def mix_sources(docs: DataFrame, weights: list[float], share: float = 1.0, most_
     return (placed.join(starts, F.col("source").eqNullSafe(F.col("_source"))
                         & (F.col("range") == F.col("_range")))
             .withColumn("epochs", epochs)
-            .select("doc_id", "source", "size", "source_size", "target", "epochs",
+            .select("doc_id", "text_key", "source", "size", "source_size", "target", "epochs",
                     part.alias("part")))
 
 
+def mixed_documents(docs: DataFrame, weights: list[float], share: float = 1.0,
+                    most_epochs: int = 1) -> DataFrame:
+    """The documents of the mix with all their columns, each as often as the mix reads it.
+
+    Documents are taken whole. Repeated rows are all taken as often as the most taken of them.
+    """
+    mix = mix_sources(docs, weights, share, most_epochs, whole_documents=True)
+    times = F.col("epochs") + (F.col("part") > 0).cast("long")
+    mix = (mix.groupBy(F.coalesce("doc_id", F.lit(-1)).alias("_id"), F.col("text_key").alias("_text"))
+           .agg(F.max(times).alias("_times")).where("_times > 0"))
+    keyed = docs.select(F.struct(*docs.columns).alias("_row"),
+                        F.coalesce("doc_id", F.lit(-1)).alias("_id"),
+                        F.xxhash64(F.coalesce("text", F.lit(""))).alias("_text"))
+    return (keyed.join(mix, ["_id", "_text"])
+            .select("_row", F.explode(F.sequence(F.lit(1).cast("long"), "_times")))
+            .select("_row.*"))
+
+
 def mix_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All documents mixed at weights 3, 1, 2 to one and a half times their words."""
     mix = mix_sources(read_table(spark, sf_dir, "documents"), [3, 1, 2], share=1.5)
