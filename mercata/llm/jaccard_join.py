@@ -6,10 +6,10 @@ those prefixes meets every similar pair of sets. The relations between sets keep
 
 * Index lists are ordered by set size. An entry leaves the list's comparison for good at the first
   partner that is too large, and a partner is skipped when the positions of the shared elements or
-  a 1024-bit sketch of the sets already prove too many differences.
-* Answers are derived, not searched again. First each set is compared with one likely partner per
-  list only. Sets that this connects share their answers; only pairs of lists' entries that are
-  still in different groups are compared afterwards.
+  a 512-bit sketch of the sets already prove too many differences.
+* Answers are derived, not searched again. At first a set is compared with only one likely partner
+  in each long list. Sets that this connects share their answers; afterwards only those entries of
+  a long list are compared that are still in different groups.
 * Equal sets are one set from the start. A pair found in several lists is compared in one.
 
 Every remaining pair is judged on the complete sets.
@@ -35,9 +35,11 @@ from mercata.llm.text_arrays import SpanHashes, chunks, mix, split_words
 from mercata.session import ensure_checkpoint_dir, ship_library
 from mercata.sources.tables import read_table
 
-SKETCH = 1024
+SKETCH = 512
 #: A pair of sets is judged in the list of its first common entry among so many.
-HEADS = 8
+HEADS = 6
+#: Lists of more entries are compared in full only after groups are known.
+LONG_LIST = 32
 
 
 class ShingleSets:
@@ -52,18 +54,36 @@ class ShingleSets:
         starts = np.arange(count.sum()) + np.repeat(words.rows[:-1] - begin, count)
         ends = np.minimum(starts + width, np.repeat(words.rows[1:], count))
         hashes = spans.of(starts, ends)
-        self.sets = [np.unique(hashes[a:a + n]) for a, n in zip(begin, count)]
-        self.sizes = np.array([len(s) for s in self.sets], dtype=np.int32)
-        self.keys = np.array([mix(s).sum() for s in self.sets], dtype=np.uint64)
-        check = np.array([mix(s ^ np.uint64(0x5851F42D4C957F2D)).sum() for s in self.sets],
-                         dtype=np.uint64)
-        self.names = [a.tobytes() for a in np.stack([self.keys, check], axis=1).astype(">u8")]
-
-    def entries(self, row: int, percent: int) -> np.ndarray:
-        """Index entries of a set: hashes of neighbouring elements in its prefix."""
-        found = self.sets[row]
-        prefix = found[:2 * (len(found) * (100 - percent) // percent + 1)]
-        return mix(prefix[:-1] * np.uint64(0x9E3779B97F4A7C15) + prefix[1:]).view(np.int64)
+        for first, last in zip(begin.tolist(), (begin + count).tolist()):
+            hashes[first:last].sort()
+        row = np.repeat(np.arange(len(count)), count)
+        new = np.ones(len(hashes), dtype=bool)
+        new[1:] = (hashes[1:] != hashes[:-1]) | (row[1:] != row[:-1])
+        self.hashes = hashes[new]
+        self.sizes = np.bincount(row[new], minlength=len(count)).astype(np.int32)
+        self.starts = np.concatenate([[0], np.cumsum(self.sizes, dtype=np.int64)])
+        self.keys = self.sums(mix(self.hashes))
+
+    def sums(self, values: np.ndarray) -> np.ndarray:
+        total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values)])
+        return total[self.starts[1:]] - total[self.starts[:-1]]
+
+    def names(self) -> list[bytes]:
+        check = self.sums(mix(self.hashes ^ np.uint64(0x5851F42D4C957F2D)))
+        return [n.tobytes() for n in np.stack([self.keys, check], axis=1).astype(">u8")]
+
+    def members(self, row: int) -> np.ndarray:
+        return self.hashes[self.starts[row]:self.starts[row + 1]]
+
+    def entries(self, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Index entries of all sets: row, place, and hash of two neighbours in the prefix."""
+        size = self.sizes.astype(np.int64)
+        count = np.minimum(size, 2 * (size * (100 - percent) // percent + 1)) - (size > 0)
+        row = np.repeat(np.arange(len(size)), count)
+        place = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+        at = self.starts[row] + place
+        entry = mix(self.hashes[at] * np.uint64(0x9E3779B97F4A7C15) + self.hashes[at + 1])
+        return row, place, entry.view(np.int64)
 
 
 def arrow_fields(fields: dict[str, list | np.ndarray | pa.Array]) -> pa.RecordBatch:
@@ -92,16 +112,24 @@ def similar(sets: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
             .mapInArrow(judge, "a binary, b binary"))
 
 
-def list_pairs(percent: int, all_pairs: bool):
-    """Possible pairs of each index list; without ``all_pairs`` one partner for each entry."""
+def list_pairs(percent: int, longest: int | None):
+    """Possible pairs of each index list; one partner per entry in lists of over ``longest``."""
     def compare(rows: pa.Table) -> Iterator[pa.RecordBatch]:
         entry, size, place = (rows[c].to_numpy() for c in ("entry", "size", "place"))
         group = rows["component"].combine_chunks().dictionary_encode().indices.to_numpy()
         name = rows["name"].combine_chunks()
+        is_new = np.ones(len(entry), dtype=bool)
+        is_new[1:] = entry[1:] != entry[:-1]
+        code = name.dictionary_encode().indices.to_numpy()
+        is_new[1:] |= code[1:] != code[:-1]
+        if not is_new.all():
+            yield from compare(rows.filter(pa.array(is_new)))
+            return
         sketch = np.frombuffer(b"".join(rows["sketch"].to_pylist()), np.uint64).reshape(len(entry),
                                                                                         -1)
         heads = np.frombuffer(b"".join(rows["heads"].to_pylist()), np.int64).reshape(len(entry), -1)
         end = np.searchsorted(entry, entry, side="right")
+        short = end - np.searchsorted(entry, entry) <= (longest or len(entry))
         left, lag = np.arange(len(entry)), 0
         partner = np.full(len(entry), -1)
         while True:
@@ -119,16 +147,17 @@ def list_pairs(percent: int, all_pairs: bool):
             near = np.bitwise_count(sketch[a] ^ sketch[b]).sum(axis=1, dtype=np.int64) <= most
             a, b = a[near], b[near]
             if len(a):
-                shared = (heads[a][:, :, None] == heads[b][:, None, :]).any(axis=2) & (heads[a] != 0)
+                shared = (heads[a][:, :, None] == heads[b][:, None, :]).any(axis=2)
                 first = heads[a][np.arange(len(a)), np.argmax(shared, axis=1)]
                 here = ~shared.any(axis=1) | (first == entry[a])
                 a, b = a[here], b[here]
-            if all_pairs and len(a):
-                yield arrow_fields({"a": name.take(pa.array(a)), "b": name.take(pa.array(b))})
-            partner[b] = a
-        if not all_pairs:
-            b = np.flatnonzero(partner >= 0)
-            yield arrow_fields({"a": name.take(pa.array(partner[b])), "b": name.take(pa.array(b))})
+            full = short[a]
+            if full.any():
+                yield arrow_fields({"a": name.take(pa.array(a[full])),
+                                    "b": name.take(pa.array(b[full]))})
+            partner[b[~full]] = a[~full]
+        b = np.flatnonzero(partner >= 0)
+        yield arrow_fields({"a": name.take(pa.array(partner[b])), "b": name.take(pa.array(b))})
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
@@ -165,54 +194,57 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
         for batch in chunks(batches):
             found = ShingleSets(batch.column("text"), width)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("text_key"), pa.array(found.names),
+                [batch.column("doc_id"), batch.column("text_key"), pa.array(found.names()),
                  pa.array(found.sizes)], ["doc_id", "text_key", "name", "size"])
 
     def all_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches):
             found = ShingleSets(batch.column("text"), width)
-            entries = [found.entries(i, percent) for i in range(batch.num_rows)]
-            yield arrow_fields({"entry": np.concatenate(entries),
-                                "key": np.repeat(found.keys.view(np.int64), list(map(len, entries)))})
+            row, _, entry = found.entries(percent)
+            yield arrow_fields({"entry": entry, "key": found.keys[row].view(np.int64)})
 
     entries = (docs.mapInArrow(all_entries, "entry long, key long").groupBy("entry")
-               .agg((F.min("key") != F.max("key")).alias("meets")).where("meets"))
-    meeting = spark.sparkContext.broadcast(BitFilter(entries, "entry"))
+               .agg((F.min("key") != F.max("key")).alias("meets"),
+                    (F.count(F.lit(1)) > LONG_LIST).alias("long"))
+               .where("meets").select("entry", "long").checkpoint())
 
-    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches):
-            found = ShingleSets(batch.column("text"), width)
-            parts: dict[str, list] = {c: [] for c in ("entry", "size", "place", "name", "sketch",
-                                                      "heads")}
-            for i in range(batch.num_rows):
-                entry = found.entries(i, percent)
-                place = np.flatnonzero(meeting.value.may_hold(entry))
-                if len(place):
-                    bits = np.bincount(found.sets[i] >> np.uint64(54), minlength=SKETCH) & 1
-                    heads = np.zeros(HEADS, dtype=np.int64)
-                    heads[:len(place)] = entry[place[:HEADS]]
-                    parts["entry"].append(entry[place])
-                    parts["place"].append(place.astype(np.int32))
-                    for c, value in (("size", found.sizes[i]), ("name", found.names[i]),
-                                     ("sketch", np.packbits(bits.astype(np.uint8)).tobytes()),
-                                     ("heads", heads.tobytes())):
-                        parts[c] += [value] * len(place)
-            if parts["entry"]:
-                yield arrow_fields({**parts, "entry": np.concatenate(parts["entry"]),
-                                    "size": np.array(parts["size"], np.int32),
-                                    "place": np.concatenate(parts["place"])})
-
-    postings = (docs.mapInArrow(index, "entry long, size int, place int, name binary, "
-                                       "sketch binary, heads binary")
-                .dropDuplicates(["entry", "name"]).checkpoint())
-
-    def pairs_of(component: DataFrame | None) -> DataFrame:
-        rows = postings.withColumn("component", F.col("name"))
-        if component is not None:
-            rows = (postings.join(component.withColumnRenamed("node", "name"), "name", "left")
-                    .withColumn("component", F.coalesce("component", "name")))
-        return (rows.repartition("entry").sortWithinPartitions("entry", "size", "name")
-                .mapInArrow(list_pairs(percent, component is not None), "a binary, b binary")
+    def index(wanted: DataFrame) -> DataFrame:
+        """The index entries whose lists are in ``wanted``, with what lists are compared by."""
+        lists = spark.sparkContext.broadcast(BitFilter(wanted, "entry"))
+        every = spark.sparkContext.broadcast(BitFilter(entries, "entry"))
+
+        def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            seen = set()
+            for batch in chunks(batches):
+                found = ShingleSets(batch.column("text"), width)
+                row, place, entry = found.entries(percent)
+                meets = every.value.may_hold(entry)
+                row, place, entry = row[meets], place[meets], entry[meets]
+                names, rows = found.names(), np.flatnonzero(lists.value.may_hold(entry))
+                sketches, heads = {}, {}
+                for i in np.unique(row[rows]).tolist():
+                    if names[i] not in seen:
+                        seen.add(names[i])
+                        bits = np.bincount(found.members(i) >> np.uint64(55), minlength=SKETCH) & 1
+                        sketches[i] = np.packbits(bits.astype(np.uint8)).tobytes()
+                        first = np.searchsorted(row, i)
+                        head = entry[first:first + HEADS][row[first:first + HEADS] == i]
+                        heads[i] = np.resize(head, HEADS).tobytes()
+                rows = rows[np.isin(row[rows], list(sketches))]
+                of = row[rows].tolist()
+                yield arrow_fields({
+                    "entry": entry[rows], "size": found.sizes[row[rows]],
+                    "place": place[rows].astype(np.int32),
+                    "name": pa.array([names[i] for i in of], pa.binary()),
+                    "sketch": pa.array([sketches[i] for i in of], pa.binary()),
+                    "heads": pa.array([heads[i] for i in of], pa.binary())})
+
+        return docs.mapInArrow(post, "entry long, size int, place int, name binary, "
+                                     "sketch binary, heads binary")
+
+    def pairs_of(postings: DataFrame, longest: int | None) -> DataFrame:
+        return (postings.repartition("entry").sortWithinPartitions("entry", "size", "name")
+                .mapInArrow(list_pairs(percent, longest), "a binary, b binary")
                 .distinct().checkpoint())
 
     def links_of(pairs: DataFrame) -> DataFrame:
@@ -224,17 +256,19 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
             for batch in chunks(batches):
                 found = ShingleSets(batch.column("text"), width)
                 rows = np.flatnonzero(wanted.value.may_hold(found.keys) & (found.sizes > 0))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([found.names[i] for i in rows], pa.binary()),
-                     pa.array([found.sets[i].tobytes() for i in rows], pa.binary())],
-                    ["name", "members"])
+                names = found.names()
+                yield arrow_fields({
+                    "name": pa.array([names[i] for i in rows], pa.binary()),
+                    "members": pa.array([found.members(i).tobytes() for i in rows], pa.binary())})
 
         complete = docs.mapInArrow(sets, "name binary, members binary").dropDuplicates(["name"])
         return similar(complete, pairs, percent).checkpoint()
 
-    links = links_of(pairs_of(None))
-    rest = pairs_of(connected_components(links))
-    component = connected_components(links.union(links_of(rest)))
+    links = links_of(pairs_of(index(entries).withColumn("component", F.col("name")), LONG_LIST))
+    known = connected_components(links).withColumnRenamed("node", "name")
+    rest = (index(entries.where("long")).join(known, "name", "left")
+            .withColumn("component", F.coalesce("component", "name")))
+    component = connected_components(links.union(links_of(pairs_of(rest, None))))
 
     members = (docs.mapInArrow(name_sets, "doc_id long, text_key long, name binary, size int")
                .join(component.withColumnRenamed("node", "name"), "name", "left")
