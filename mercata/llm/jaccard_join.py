@@ -12,7 +12,7 @@ those prefixes meets every similar pair of sets. The relations between sets keep
   a long list are compared that are still in different groups.
 * Equal sets are one set from the start. A pair found in several lists is compared in one.
 
-Every remaining pair is judged on the complete sets.
+Every remaining pair is judged on finer sketches and then on the complete sets.
 
 Defined results: A-Z count as a-z; a text with fewer words than ``width`` is one n-gram; a null or
 blank text has an empty set and no partner; repeated rows are equal sets; a group is named by its
@@ -96,17 +96,41 @@ def key_of(name: str):
     return F.conv(F.hex(F.substring(name, 1, 8)), 16, -10).cast("long")
 
 
-def similar(sets: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of set names whose complete sets are similar enough."""
+def whole_set(members: np.ndarray) -> bytes:
+    return members.tobytes()
+
+
+def sets_match(x: bytes, y: bytes, percent: int) -> bool:
+    x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
+    both = len(np.intersect1d(x, y, assume_unique=True))
+    return 100 * both >= percent * (len(x) + len(y) - both)
+
+
+def outline(members: np.ndarray) -> bytes:
+    """The set's size and the parity of its members in at least four bits for each."""
+    bits = 1 << max(9, (4 * len(members)).bit_length())
+    parity = np.bincount((members & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return (np.int64(len(members)).tobytes()
+            + np.packbits(parity.astype(np.uint8), bitorder="little").tobytes())
+
+
+def outlines_allow(x: bytes, y: bytes, percent: int) -> bool:
+    """False when two outlines differ in more places than similar sets can."""
+    x, y = sorted((np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)), key=len)
+    most = (100 - percent) * int(x[0] + y[0]) // (100 + percent)
+    x, y = x[1:], y[1:]
+    while len(y) > len(x):
+        y = y[:len(y) // 2] ^ y[len(y) // 2:]
+    return int(np.bitwise_count(x ^ y).sum()) <= most
+
+
+def matching(sets: DataFrame, pairs: DataFrame, match, percent: int) -> DataFrame:
+    """Pairs (a, b) of set names for whose data in ``sets`` ``match`` holds."""
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            a, b = batch.column("a_set").to_pylist(), batch.column("b_set").to_pylist()
-            linked = []
-            for x, y in zip(a, b):
-                x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                linked.append(100 * both >= percent * (len(x) + len(y) - both))
-            yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
+            both = zip(batch.column("a_set").to_pylist(), batch.column("b_set").to_pylist())
+            yield batch.select(["a", "b"]).filter(
+                pa.array([match(x, y, percent) for x, y in both], pa.bool_()))
 
     return (pairs.join(sets.toDF("a", "a_set"), "a").join(sets.toDF("b", "b_set"), "b")
             .mapInArrow(judge, "a binary, b binary"))
@@ -247,7 +271,7 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
                 .mapInArrow(list_pairs(percent, longest), "a binary, b binary")
                 .distinct().checkpoint())
 
-    def links_of(pairs: DataFrame) -> DataFrame:
+    def matches(pairs: DataFrame, form, match) -> DataFrame:
         wanted = spark.sparkContext.broadcast(BitFilter(
             pairs.select(F.explode(F.array("a", "b")).alias("name"))
             .select(key_of("name").alias("key")), "key"))
@@ -259,10 +283,13 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
                 names = found.names()
                 yield arrow_fields({
                     "name": pa.array([names[i] for i in rows], pa.binary()),
-                    "members": pa.array([found.members(i).tobytes() for i in rows], pa.binary())})
+                    "members": pa.array([form(found.members(i)) for i in rows], pa.binary())})
 
         complete = docs.mapInArrow(sets, "name binary, members binary").dropDuplicates(["name"])
-        return similar(complete, pairs, percent).checkpoint()
+        return matching(complete, pairs, match, percent).checkpoint()
+
+    def links_of(pairs: DataFrame) -> DataFrame:
+        return matches(matches(pairs, outline, outlines_allow), whole_set, sets_match)
 
     links = links_of(pairs_of(index(entries).withColumn("component", F.col("name")), LONG_LIST))
     known = connected_components(links).withColumnRenamed("node", "name")
