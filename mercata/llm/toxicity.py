@@ -2,7 +2,8 @@
 
 Only confirmed toxic examples are labelled; every other text is unlabelled and may be toxic. The
 non-negative risk estimator takes the toxic share ``prior`` out of the unlabelled texts' loss:
-``prior * E_pos[loss(+)] + max(0, E_unl[loss(-)] - prior * E_pos[loss(-)])``. The classifier is
+``prior * E_pos[loss(+)] + max(0, E_unl[loss(-)] - prior * E_pos[loss(-)])``. The share is that
+of toxic rows among the labels, which must be a fair sample in this respect. The classifier is
 linear over the distinct words of a text; words enter it when they are clearly more or less common
 among the toxic examples. It is fitted with numpy on a bounded sample and then scores all texts
 inside Spark tasks.
