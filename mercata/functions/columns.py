@@ -24,6 +24,12 @@ def month_index(col: str | Column) -> Column:
     return F.year(c) * 12 + F.month(c) - 1
 
 
+def stripped(col: str | Column) -> Column:
+    """Text without white space of any kind (also wide and no-break spaces) around it."""
+    return F.trim(F.col(col) if isinstance(col, str) else col,
+                  F.lit(" \t\n\x0b\x0c\r\x85\xa0\u2028\u2029\u3000"))
+
+
 def safe_int(col: str | Column, type_: str = "int") -> Column:
     """Text read as an integer: surrounding blanks trimmed; blank or junk gives NULL."""
     return F.trim(_c(col)).try_cast(type_)

@@ -10,6 +10,7 @@ staged as CSV from the published copy, so each report is computed once.
 from __future__ import annotations
 
 import datetime as _dt
+import logging
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
@@ -18,12 +19,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mercata import DEFAULT_AS_OF
-from mercata.plans import (cohorts, complaints, cubes, forecast, funnels, marts, members, rfm,
-                           sales, scorecard)
+from mercata.plans import (cohorts, complaints, cubes, forecast, funnels, marts, members,
+                           quality, rfm, sales, scorecard)
 from mercata.sources.files import export_csv
 from mercata.sources.serving import refresh_if_stale
 from mercata.sources.store import publish, read_published
-from mercata.sources.tables import DateLike, TableSet, as_date
+from mercata.sources.tables import DateLike, TableSet, as_date, day_before
 
 STATUS_SCHEMA = T.StructType([
     T.StructField("job", T.StringType()), T.StructField("status", T.StringType()),
@@ -40,6 +41,15 @@ DIMENSION_JOBS = {
     "refresh_sku_dimension": "sku",
 }
 
+LOG = logging.getLogger(__name__)
+
+
+def last_quarter(day: _dt.date) -> tuple[int, int]:
+    """Year and number of the last quarter that had ended before ``day``."""
+    quarter = (day.month - 1) // 3
+    return (day.year, quarter) if quarter else (day.year - 1, 4)
+
+
 Report = Callable[[TableSet, _dt.date], DataFrame]
 
 #: Reports built for a run date, by name.
@@ -62,7 +72,8 @@ REPORTS: dict[str, Report] = {
     "barcode_quality_complaints":
         lambda t, d: complaints.barcode_quality_complaints(t["tickets"], d),
     "brand_complaint_rate":
-        lambda t, d: complaints.brand_complaint_rate(t["tickets"], t["order_lines"]),
+        lambda t, d: complaints.brand_complaint_rate(t["tickets"], t["order_lines"],
+                                                     day_before(d)),
     "member_headcount": lambda t, d: members.member_headcount(t["members"]),
     "member_level_transitions":
         lambda t, d: members.member_level_transitions(t["level_changes"], t["members"], d),
@@ -70,10 +81,14 @@ REPORTS: dict[str, Report] = {
     "rolling_forecast": lambda t, d: forecast.rolling_forecast(t["forecast"]),
     "nearest_forecast_per_issue": lambda t, d: forecast.nearest_forecast_per_issue(t["forecast"]),
     "brand_forecast_accuracy":
-        lambda t, d: forecast.brand_forecast_accuracy(t["forecast"], t["order_lines"]),
+        lambda t, d: forecast.brand_forecast_accuracy(t["forecast"], t["order_lines"],
+                                                      day_before(d)),
     "brand_quarter_sales_kpis": lambda t, d: scorecard.brand_quarter_sales_kpis(
-        t["order_lines"], t["product_visits"], t["forecast"]),
-    "barcode_gmv_bands": lambda t, d: scorecard.barcode_gmv_bands(t["order_lines"]),
+        t["order_lines"], t["product_visits"], t["forecast"], last_quarter(d)),
+    "barcode_gmv_bands": lambda t, d: scorecard.barcode_gmv_bands(t["order_lines"],
+                                                                  last_quarter(d)),
+    "first_payment_reconciliation": lambda t, d: quality.first_payment_reconciliation(
+        t["first_payments"], t["order_lines"], d),
     "brand_traffic_funnel":
         lambda t, d: funnels.brand_traffic_funnel(t["brand_visit_funnel"], t["brands"], d),
     "brand_traffic_funnel_summed":
@@ -126,6 +141,7 @@ def daily_report_batch(spark: SparkSession, tables: TableSet, store_root: str,
             else:
                 row = (job, "done", read_published(spark, f"{root}/dim/{table}").count())
         except Exception:  # recorded as failed; the batch goes on
+            LOG.exception("job %s of %s failed", job, run)
             row = (job, "failed", None)
         if row[1] != "failed":
             _record(spark, root, run, *row)
@@ -141,6 +157,7 @@ def daily_report_batch(spark: SparkSession, tables: TableSet, store_root: str,
             row = (job, "done", rows)
             _record(spark, root, run, *row)
         except Exception:  # recorded as failed; the batch goes on
+            LOG.exception("job %s of %s failed", job, run)
             row = (job, "failed", None)
         status.append(row)
     return spark.createDataFrame(status, STATUS_SCHEMA)

@@ -83,7 +83,7 @@ def materialize_sql_jobs(spark: SparkSession, jobs: list[SqlJob], tables: dict[s
             rows = publish(df, f"{store_root.rstrip('/')}/{job.target}", job.mode)
             status.append((job.name, job.target, "ok", rows, None))
         except Exception as exc:  # reported per job; the batch goes on
-            status.append((job.name, job.target, "failed", None, str(exc)[:1000]))
+            status.append((job.name, job.target, "failed", None, str(exc)))
     return spark.createDataFrame(status, STATUS_SCHEMA)
 
 

@@ -40,10 +40,10 @@ def apply_snapshot(spark: SparkSession, order_lines: DataFrame, target: str, dt)
 
 
 def apply_snapshots_job(spark: SparkSession, order_lines: DataFrame, target: str) -> DataFrame:
-    """Apply every snapshot not yet applied, oldest first; return the state."""
+    """Apply every snapshot not yet applied, also those that arrive late; return the state."""
     done = applied_snapshots(spark, target)
     days = sorted(r.dt for r in order_lines.select("dt").distinct().collect())
     for dt in days:
-        if dt not in done and (not done or dt > max(done)):
+        if dt not in done:
             apply_snapshot(spark, order_lines, target, dt)
     return read_published(spark, target)

@@ -31,6 +31,10 @@ from mercata.session import work_dir
 from mercata.sources.tables import DateLike, as_date, table_path
 
 LATEST_SNAPSHOT = "2021-06-30"
+#: What makes an event: two rows that agree in all of these are repeats.
+EVENT_COLUMNS = ["dt", "event_time", "user_id", "brand_id", "event_type"]
+#: Files, and so tasks, that one day's new rows are spread over.
+FILES_PER_DAY = 4
 
 
 def stream_source(root: str, name: str) -> str:
@@ -56,6 +60,11 @@ def _unseen(batch: DataFrame, store_path: str, part_col: str, key: str, parts: l
     return batch.join(seen, [part_col, key], "left_anti")
 
 
+def _spread(df: DataFrame, part_col: str, key: str) -> DataFrame:
+    """Deal rows by day and a bucket of their key, so no task gets a whole busy day."""
+    return df.repartition(part_col, F.pmod(F.xxhash64(key), F.lit(FILES_PER_DAY)))
+
+
 def _overwrite_parts(df: DataFrame, path: str, part_col: str) -> None:
     df.repartition(part_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
         .partitionBy(part_col).parquet(path)
@@ -90,7 +99,7 @@ def start_paid_orders_daily_stream(spark: SparkSession, source: str, target: str
         days = [r.pay_date for r in batch.select("pay_date").distinct().collect()]
         if days:
             new = _unseen(batch, store, "pay_date", "order_goods_id", days)
-            new.repartition("pay_date").write.mode("append").partitionBy("pay_date").parquet(store)
+            _spread(new, "pay_date", "order_goods_id").write.mode("append").partitionBy("pay_date").parquet(store)
             touched = batch.sparkSession.read.parquet(store).where(F.col("pay_date").isin(days))
             _overwrite_parts(paid_orders_daily(touched), result, "pay_date")
         batch.unpersist()
@@ -125,7 +134,7 @@ def _event_rows(visits: DataFrame, known: DataFrame) -> DataFrame:
     rows = visits.where(F.col("brand_id").isNotNull()).select(
         F.date_trunc("hour", "event_time").cast("timestamp_ntz").alias("hour"),
         safe_int("brand_id").alias("_num"), "user_id",
-        F.xxhash64("dt", "event_time", "user_id", "brand_id", "event_type").alias("row_key"))
+        F.to_json(F.array(*[F.col(c).cast("string") for c in EVENT_COLUMNS])).alias("row_key"))
     rows = rows.join(known, rows["_num"] == known["_known_brand"], "left")
     return rows.select(F.to_date("hour").alias("day"), "hour",
                        F.col("_known_brand").alias("brand"), "user_id", "row_key")
@@ -137,7 +146,7 @@ def start_hourly_brand_uv_stream(spark: SparkSession, source: str, brands: DataF
                                  available_now: bool = True):
     """Start the stream; results land in ``<target>/result`` partitioned by event day.
 
-    Exact repeats are recognised by a 64-bit hash of the whole event row, kept
+    Exact repeats are recognised by the event's own columns, kept as one text
     with the stored distinct events.
     """
     schema = spark.read.parquet(source).schema
@@ -152,7 +161,7 @@ def start_hourly_brand_uv_stream(spark: SparkSession, source: str, brands: DataF
         days = [r.day for r in batch.select("day").distinct().collect()]
         if days:
             new = _unseen(batch, store, "day", "row_key", days)
-            new.repartition("day").write.mode("append").partitionBy("day").parquet(store)
+            _spread(new, "day", "row_key").write.mode("append").partitionBy("day").parquet(store)
             touched = batch.sparkSession.read.parquet(store).where(F.col("day").isin(days))
             _overwrite_parts(hourly_brand_uv(touched), result, "day")
         batch.unpersist()

@@ -46,18 +46,18 @@ def build_session(master: str | None = None, app_name: str = "mercata",
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the cluster's checkpoint folder, creating a local one only if unset.
+    """Return the cluster's checkpoint folder, or one in the warehouse if unset.
 
     On a cluster ``spark.checkpoint.dir`` names a shared folder (HDFS, S3, ...)
     that survives executor loss; it is read from the session and never
-    overridden. Only when nothing is configured (local runs, tests) is a fresh
-    scratch folder taken.
+    overridden. When nothing is configured, a folder in the warehouse is
+    taken, which executors share as well.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if not configured:
-        configured = tempfile.mkdtemp(prefix="mercata-ckpt-")
+        configured = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
         try:
             spark.conf.set("spark.checkpoint.dir", configured)
         except AnalysisException:

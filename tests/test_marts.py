@@ -1,5 +1,5 @@
 import pytest
-from conftest import rows_of_duck, rows_of_spark
+from table_compare import rows_of_duck, rows_of_spark
 
 from mercata.plans import marts
 
@@ -133,5 +133,5 @@ def test_repurchase_by_cycle_matches_brute_force(spark, root, duck):
 ], ids=["penetration", "barcode_penetration", "platform_new_old", "targets", "brand_new_old",
         "barcode_monthly", "watchlist", "funnel_by_login", "funnel_by_level", "repurchase_rates"])
 def test_mart_reports_match_sql(spark, root, duck, run, sql):
-    from conftest import assert_same
+    from table_compare import assert_same
     assert_same(run(spark, root), duck, sql)

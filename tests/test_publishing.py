@@ -1,7 +1,7 @@
 import datetime as dt
 
 import pytest
-from conftest import rows_of_spark
+from table_compare import rows_of_spark
 
 from mercata.plans import publishing as pub
 from mercata.plans import sqljobs
@@ -102,5 +102,5 @@ def test_default_sql_folder_runs(spark, root):
 
 
 def test_freshness_matches_sql(spark, root, duck):
-    from conftest import assert_same
+    from table_compare import assert_same
     assert_same(pub.run_table_freshness(spark, root), duck, serving.TABLE_FRESHNESS_SQL)

@@ -1,6 +1,6 @@
 import os
 
-from conftest import rows_of_duck, rows_of_spark
+from table_compare import rows_of_duck, rows_of_spark
 
 from mercata.plans import streams
 
