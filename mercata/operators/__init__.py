@@ -1 +1 @@
-"""Relational building blocks shared by the reports (filters, joins, aggregates, windows)."""
+"""Relational building blocks shared by the reports (predicates and aggregates)."""

@@ -1,73 +1,13 @@
-"""Row filters and predicates used across reports."""
+"""Row predicates used across reports."""
 
 from __future__ import annotations
 
-import datetime as _dt
-from collections.abc import Iterable, Mapping
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from mercata.sources.tables import DateLike, as_date
 
 
-def select_rename(df: DataFrame, mapping: Mapping[str, str] | Iterable[str]) -> DataFrame:
-    """Pick columns, renaming ``source -> target`` when a mapping is given."""
-    if isinstance(mapping, Mapping):
-        return df.select([F.col(src).alias(dst) for src, dst in mapping.items()])
-    return df.select(*mapping)
-
-
-def derive_columns(df: DataFrame, exprs: Mapping[str, Column]) -> DataFrame:
-    """Add or replace computed columns in one projection."""
-    return df.withColumns(dict(exprs))
-
-
-def filter_compare(df: DataFrame, condition: Column | str) -> DataFrame:
-    """Keep rows satisfying a conjunction of comparisons (Column or SQL text)."""
-    return df.where(condition if isinstance(condition, Column) else F.expr(condition))
-
-
-def present(col: str | Column) -> Column:
-    """Not NULL and not the empty string."""
-    c = F.col(col) if isinstance(col, str) else col
-    return c.isNotNull() & (c != F.lit(""))
-
-
-def filter_present(df: DataFrame, cols: Iterable[str]) -> DataFrame:
-    """Drop rows whose key columns are NULL or empty text."""
-    cond = F.lit(True)
-    for c in cols:
-        cond = cond & present(c)
-    return df.where(cond)
-
-
-def filter_in_list(df: DataFrame, col: str, values: Iterable, negate: bool = False) -> DataFrame:
-    """Literal ``IN`` / ``NOT IN``; a NULL value passes neither."""
-    cond = F.col(col).isin(list(values))
-    return df.where(~cond if negate else cond)
-
-
-def filter_period(df: DataFrame, col: str, start: DateLike | None, end: DateLike | None) -> DataFrame:
-    """Typed half-open range ``start <= col < end`` on a date or timestamp column."""
-    cond = F.lit(True)
-    if start is not None:
-        cond = cond & (F.col(col) >= F.lit(as_date(start)))
-    if end is not None:
-        cond = cond & (F.col(col) < F.lit(as_date(end)))
-    return df.where(cond)
-
-
-def filter_trailing_days(df: DataFrame, col: str, as_of: DateLike, n: int) -> DataFrame:
-    """Keep rows at or after midnight of ``as_of - n`` days."""
-    return df.where(F.col(col) >= F.lit(as_date(as_of) - _dt.timedelta(days=n)))
-
-
-def filter_month_end(df: DataFrame, col: str) -> DataFrame:
-    """Keep calendar month-end dates (the next day is the 1st)."""
-    return df.where(F.col(col) == F.last_day(F.col(col)))
-
-
 def is_valid_line() -> Column:
     """Paid, not a free item, not a zero-amount line."""
     return (F.col("paid_at").isNotNull()
@@ -75,55 +15,6 @@ def is_valid_line() -> Column:
             & (F.col("is_zero_amount") == F.lit("N")))
 
 
-def valid_order_lines(df: DataFrame, exclude_brands: Iterable[int] | None = None,
-                      brand_type: int | None = None, require_brand: bool = False) -> DataFrame:
-    """Keep valid order lines, optionally excluding brands or pinning a brand type.
-
-    ``exclude_brands`` follows SQL ``NOT IN``: a NULL ``brand_id`` is dropped too.
-    """
-    cond = is_valid_line()
-    excluded = list(exclude_brands or [])
-    if excluded:
-        cond = cond & ~F.col("brand_id").isin(excluded)
-    if require_brand or excluded:
-        cond = cond & F.col("brand_id").isNotNull()
-    if brand_type is not None:
-        cond = cond & (F.col("brand_type") == F.lit(brand_type))
-    return df.where(cond)
-
-
-def recode_values(col: str | Column, mapping: Mapping, default=None,
-                  keep_input: bool = False) -> Column:
-    """Simple ``CASE``: map listed values, else a constant, the input, or NULL."""
-    c = F.col(col) if isinstance(col, str) else col
-    expr = None
-    for key, value in mapping.items():
-        expr = (F.when(c == F.lit(key), F.lit(value)) if expr is None
-                else expr.when(c == F.lit(key), F.lit(value)))
-    fallback = c if keep_input else F.lit(default)
-    return fallback if expr is None else expr.otherwise(fallback)
-
-
-def distinct_rows(df: DataFrame, cols: Iterable[str] | None = None) -> DataFrame:
-    """``SELECT DISTINCT`` over the given columns (all when omitted)."""
-    return (df.select(*cols) if cols else df).distinct()
-
-
-def mart_slice(df: DataFrame, totals: Mapping[str, object] | None = None,
-               details: Mapping[str, object] | None = None) -> DataFrame:
-    """Pick one level of a pre-aggregated mart.
-
-    ``totals`` pins columns to their total marker (e.g. ``level == 99``);
-    ``details`` requires columns to differ from it (e.g. ``brand_id != 0``).
-    """
-    cond = F.lit(True)
-    for c, marker in (totals or {}).items():
-        cond = cond & (F.col(c) == F.lit(marker))
-    for c, marker in (details or {}).items():
-        cond = cond & (F.col(c) != F.lit(marker))
-    return df.where(cond)
-
-
 def period_to_date_flags(ts: str | Column, as_of: DateLike) -> tuple[Column, Column]:
     """Year-to-date and month-to-date flags, like for like in every year.
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,16 +34,26 @@ def valid_lines(lines: DataFrame, exclude_brands=(), brand_type: int | None = No
 
 
 def valid_order_lines_at(order_lines: DataFrame, dt: DateLike, exclude_brands=(),
-                         brand_type: int | None = None, require_brand: bool = False) -> DataFrame:
-    """Valid lines of one snapshot, repeats removed.
+                         brand_type: int | None = None, require_brand: bool = False,
+                         created_from: DateLike | None = None,
+                         created_before: DateLike | None = None) -> DataFrame:
+    """Valid lines of one snapshot created from one midnight until before another, repeats removed.
 
     The line filters are applied before the de-duplication (repeats are exact
     copies, so the result is the same); that way they reach the Parquet scan
     as pushed filters and rejected lines are never shuffled.
     """
-    return order_lines_at(valid_lines(order_lines, exclude_brands, brand_type, require_brand), dt)
+    lines = valid_lines(order_lines, exclude_brands, brand_type, require_brand)
+    if created_from is not None:
+        lines = lines.where(F.col("created_at") >= F.lit(midnight(created_from)))
+    if created_before is not None:
+        lines = lines.where(F.col("created_at") < F.lit(midnight(created_before)))
+    return order_lines_at(lines, dt)
+
+
+def midnight(day: DateLike) -> _dt.datetime:
+    return _dt.datetime.combine(as_date(day), _dt.time())
 
 
 def d_minus_1(as_of: DateLike):
-    import datetime as _dt
     return as_date(as_of) - _dt.timedelta(days=1)

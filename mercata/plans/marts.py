@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from mercata import DEFAULT_AS_OF
 from mercata.functions.columns import month_index
 from mercata.operators.aggregates import ratio
-from mercata.operators.joins import not_in_anti_join
 from mercata.plans.common import d_minus_1, order_lines_at, valid_order_lines_at
 from mercata.plans.forecast import rolling_forecast
 from mercata.plans.funnels import OWN_BRAND_DESC
@@ -444,14 +443,12 @@ def brand_sharer_metrics(order_lines: DataFrame, brands: DataFrame,
     """Monthly referral metrics per brand, without brands listed as not own on D-1.
 
     A sale is referred when the line carries a referring seller code. Brands
-    absent from the dimension stay; the exclusion is a SQL ``NOT IN`` on the
-    listed non-own brand ids, so lines without a brand drop out and a NULL
-    listed id would empty the report, as in the source system.
+    absent from the dimension stay; lines without a brand drop out.
     """
     lines = _lines(order_lines, as_of)
     not_own = scan_snapshot(brands, d_minus_1(as_of)).where(
         F.col("brand_type_desc") != F.lit(OWN_BRAND_DESC)).select("brand_id")
-    lines = not_in_anti_join(lines, not_own, "brand_id")
+    lines = lines.where(F.col("brand_id").isNotNull()).join(not_own, "brand_id", "left_anti")
     referred = lines.where(F.col("grow_or_sup_id_code_bo").isNotNull()
                            & (F.col("grow_or_sup_id_code_bo") != ""))
     per = referred.groupBy("mi", "month", "brand_id", "goods_type").agg(

@@ -84,11 +84,3 @@ def publish(df: DataFrame, target: str, mode: str = "replace") -> int:
           _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None))], _LOG_SCHEMA)
     entry.coalesce(1).write.mode("append").parquet(_join(target, "_log"))
     return rows
-
-
-def newest_dt(spark: SparkSession, target: str):
-    """``max(dt)`` of a published table (None when missing, empty or without dt)."""
-    df = read_published(spark, target)
-    if df is None or "dt" not in df.columns:
-        return None
-    return df.agg(F.max("dt")).first()[0]

@@ -44,31 +44,11 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def scan_table(spark: SparkSession, name: str, root: str | None = None) -> DataFrame:
-    """Read a whole table: from the catalog, or from ``root`` when given."""
-    if root is not None:
-        return read_table(spark, root, name)
-    return spark.table(name)
-
-
 def scan_snapshot(df: DataFrame, dt: DateLike, col: str = "dt") -> DataFrame:
     """Keep one snapshot day (partition-pruned equality on ``dt``)."""
     return df.where(F.col(col) == F.lit(as_date(dt)))
 
 
-def scan_partition_range(df: DataFrame, start: DateLike | None = None,
-                         end: DateLike | None = None, col: str = "dt",
-                         end_inclusive: bool = True) -> DataFrame:
-    """Keep partitions in ``[start, end]`` (or ``[start, end)``), typed, not textual."""
-    cond: Column = F.lit(True)
-    if start is not None:
-        cond = cond & (F.col(col) >= F.lit(as_date(start)))
-    if end is not None:
-        end_lit = F.lit(as_date(end))
-        cond = cond & ((F.col(col) <= end_lit) if end_inclusive else (F.col(col) < end_lit))
-    return df.where(cond)
-
-
 def scan_latest_snapshot(df: DataFrame, as_of: DateLike, lookback_days: int = 3,
                          col: str = "dt") -> DataFrame:
     """Newest snapshot with ``dt >= as_of - lookback_days``; empty when none.
@@ -92,17 +72,6 @@ def dedupe_snapshot(df: DataFrame, key: list[str] | None = None) -> DataFrame:
     return df.dropDuplicates(key) if key else df.dropDuplicates()
 
 
-def run_sql(spark: SparkSession, text: str, args: dict | None = None,
-            tables: dict[str, DataFrame] | None = None) -> DataFrame:
-    """Run Spark SQL with named parameters (``:as_of``) over named DataFrames.
-
-    ``tables`` are bound with ``spark.sql(..., **kwargs)`` placeholders
-    (``{order_lines}``), so no temporary views leak into the session.
-    """
-    kwargs = dict(tables or {})
-    return spark.sql(text, args=args or None, **kwargs)
-
-
 class TableSet:
     """Loads the warehouse tables of one folder by name, caching the readers."""
 
