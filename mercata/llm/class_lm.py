@@ -1,13 +1,16 @@
 """Scores texts with a class-based bigram model.
 
 Words fall into classes. A text's probability is the product over its tokens of the chance that the
-token's class follows the class before it and of the chance of the token within its class. The most
-frequent words are assigned to classes by exchange clustering: each word in turn moves to the class
-that makes the training text likeliest, until none moves. All other words, also those never seen,
-belong to classes by their form (letters beyond ASCII, digits, closing punctuation).
+token's class follows the class before it and of the chance of the token within its class. Every
+word that occurs ``LEAST_TOKENS`` times is assigned to a class by exchange clustering: it moves to
+the class that makes the training text likeliest. The most frequent words are exchanged first, one
+after the other; then, in rounds over the whole training text, each word moves by the classes
+counted on both sides of it. Rarer words, which stand for the unseen ones too, belong to classes by
+their form (letters beyond ASCII, digits, closing punctuation).
 
 Word counts cover the whole training text. Counts of frequent words (at most ``HEAD_WORDS``) go to
-every task; the rest are joined by word, so nothing that grows with the corpus is broadcast.
+every task; the rest are joined by word. Classes are kept in a table of at most ``SLOTS`` bytes with
+a slot for each word by its hash; the few words that share a slot share the class.
 
 Defined results: a null text is an empty one, which still has its end token; every text ends with
 one end token; A-Z count as a-z; repeated rows are scored, and learned from, each on their own;
@@ -29,10 +32,21 @@ from mercata.session import ship_library
 from mercata.sources.tables import read_table
 
 HEAD_WORDS = 1 << 19
-CLUSTERED_WORDS = 1024
+#: So many words are exchanged one by one before all others follow.
+FIRST_WORDS = 1024
+LEAST_TOKENS = 5
 CLASSES = 48
 #: Forms of words outside the clusters: three yes-no properties.
 FORMS = 8
+#: All classes: learned ones, one for each form, and the end of a text.
+END_CLASS = CLASSES + FORMS
+ALL_CLASSES = END_CLASS + 1
+#: Rounds in which all words are exchanged.
+ROUNDS = 2
+#: Size of the largest table of classes; others have at least 32 slots for each clustered word.
+SLOTS = 1 << 26
+#: Slots of words that are to be clustered but have no class yet, and of words by form.
+UNDECIDED, BY_FORM = 254, 255
 #: A task's word counts are merged when this many have gathered.
 GATHERED = 2_000_000
 
@@ -58,30 +72,35 @@ def count_keys(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.nda
     return distinct, np.bincount(where, weights=np.concatenate(counts)).astype(np.int64)
 
 
-def word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(word, form, tokens) of a task's texts; the form takes the place of the hash's low bits."""
+def gathered(found: Iterator[tuple[np.ndarray, np.ndarray]]
+             ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Keys and counts of a task with repeated keys merged, as far as memory allows."""
     keys: list[np.ndarray] = []
     counts: list[np.ndarray] = []
-
-    def batch() -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays(
-            [pa.array(keys[0]), pa.array((keys[0] & 7).astype(np.int32)), pa.array(counts[0])],
-            ["word", "form", "tokens"])
-
-    for part in chunks(batches):
-        words = split_words(part.column("text"), lower=True)
-        keys.append(word_keys(words))
-        counts.append(np.ones(len(words.hashes)))
+    for more, times in found:
+        keys.append(more)
+        counts.append(times)
         if sum(map(len, keys)) > GATHERED:
             merged = count_keys(keys, counts)
             keys, counts = [merged[0]], [merged[1]]
             if len(keys[0]) > GATHERED // 2:
-                yield batch()
+                yield merged
                 keys, counts = [], []
     if keys:
-        merged = count_keys(keys, counts)
-        keys, counts = [merged[0]], [merged[1]]
-        yield batch()
+        yield count_keys(keys, counts)
+
+
+def word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(word, form, tokens) of a task's texts; the form takes the place of the hash's low bits."""
+    def found() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for part in chunks(batches):
+            keys = word_keys(split_words(part.column("text"), lower=True))
+            yield keys, np.ones(len(keys))
+
+    for keys, counts in gathered(found()):
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(keys), pa.array((keys & 7).astype(np.int32)), pa.array(counts)],
+            ["word", "form", "tokens"])
 
 
 def word_keys(words: Words) -> np.ndarray:
@@ -91,20 +110,20 @@ def word_keys(words: Words) -> np.ndarray:
 
 @dataclass
 class Units:
-    """The frequent words (ascending keys) and their numbers; others are numbered by form."""
+    """The first words (ascending keys) and their numbers; others are numbered by form."""
 
     words: np.ndarray
     numbers: np.ndarray
 
     def of(self, keys: np.ndarray) -> np.ndarray:
-        form = CLUSTERED_WORDS + (keys & (FORMS - 1))
+        form = FIRST_WORDS + (keys & (FORMS - 1))
         if not len(self.words):
             return form
         at = np.minimum(np.searchsorted(self.words, keys), len(self.words) - 1)
         return np.where(self.words[at] == keys, self.numbers[at], form)
 
 
-END = CLUSTERED_WORDS + FORMS
+END = FIRST_WORDS + FORMS
 UNITS = END + 1
 
 
@@ -128,6 +147,10 @@ def pair_counter(units: Units):
     return count
 
 
+def weight(n: np.ndarray) -> np.ndarray:
+    return n * np.log(np.maximum(n, 1))
+
+
 def exchange_clusters(pairs: np.ndarray, words: int, classes: int, rounds: int = 8) -> np.ndarray:
     """Class of each unit; the first ``words`` units are exchanged, the others have their own.
 
@@ -143,9 +166,6 @@ def exchange_clusters(pairs: np.ndarray, words: int, classes: int, rounds: int =
     after, before = pairs @ member, pairs.T @ member
     table = member.T @ after
 
-    def weight(n: np.ndarray) -> np.ndarray:
-        return n * np.log(np.maximum(n, 1))
-
     for _ in range(rounds):
         moved = 0
         for word in range(words):
@@ -185,18 +205,130 @@ def exchange_clusters(pairs: np.ndarray, words: int, classes: int, rounds: int =
     return of_unit
 
 
+def slots_of(keys: np.ndarray, table: np.ndarray) -> np.ndarray:
+    return (keys.view(np.uint64) >> np.uint64(3)).astype(np.int64) & (len(table) - 1)
+
+
+def classes_of(keys: np.ndarray, decided: np.ndarray) -> np.ndarray:
+    """Class of each word, by its form where its slot has none."""
+    return np.where(decided < CLASSES, decided, CLASSES + (keys & (FORMS - 1)))
+
+
+def neighbour_counter(table, exchange: bool):
+    """Counts the classes beside each clustered word, and which class follows which.
+
+    ``unit`` is a word's slot, and ``side`` the class after it or ``ALL_CLASSES`` plus the class
+    before it. Unit ``-1 - c`` counts the classes after class c. Without ``exchange`` only these
+    are counted.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        follow = np.zeros(ALL_CLASSES ** 2, dtype=np.int64)
+
+        def found() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+            for part in chunks(batches):
+                words = split_words(part.column("text"), lower=True)
+                keys = word_keys(words)
+                slots = slots_of(keys, table.value)
+                decided = table.value[slots]
+                line = with_ends(classes_of(keys, decided), words.rows, END_CLASS)
+                follow[:] += np.bincount(line[:-1] * ALL_CLASSES + line[1:],
+                                         minlength=len(follow))
+                if exchange:
+                    place = np.arange(len(keys)) + words.row_of_word() + 1
+                    moves = decided != BY_FORM
+                    unit, place = slots[moves] << 7, place[moves]
+                    sides = np.concatenate([unit + line[place + 1],
+                                            unit + ALL_CLASSES + line[place - 1]])
+                    yield np.unique(sides, return_counts=True)
+
+        def rows(unit: np.ndarray, side: np.ndarray, tokens: np.ndarray) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays(
+                [pa.array(unit.astype(np.int32)), pa.array(side.astype(np.int32)),
+                 pa.array(tokens)], ["unit", "side", "tokens"])
+
+        for keys, counts in gathered(found()):
+            yield rows(keys >> 7, keys & 127, counts)
+        seen = np.flatnonzero(follow)
+        yield rows(-1 - seen // ALL_CLASSES, seen % ALL_CLASSES, follow[seen])
+
+    return count
+
+
+def likelihood(follow: np.ndarray) -> float:
+    """What the classes add to the log probability of the training text."""
+    return float(weight(follow).sum() - weight(follow.sum(axis=0)).sum()
+                 - weight(follow.sum(axis=1)).sum())
+
+
+def best_classes(old: np.ndarray, starts: np.ndarray, side: np.ndarray, tokens: np.ndarray,
+                 follow: np.ndarray) -> np.ndarray:
+    """The likeliest class of each word while all others stay.
+
+    Word i has the neighbours ``side`` and ``tokens`` from ``starts[i]`` on.
+    """
+    beside = np.concatenate([follow[:CLASSES].T, follow[:, :CLASSES]])
+    member = old[:, None] == np.arange(CLASSES)
+    word = np.repeat(np.arange(len(old)), np.diff(np.append(starts, len(side))))
+    without = beside[side] - member[word] * tokens[:, None]
+    gain = np.add.reduceat(weight(without + tokens[:, None]) - weight(without), starts)
+    after = side < ALL_CLASSES
+    for is_side, total in ((after, follow.sum(axis=1)), (~after, follow.sum(axis=0))):
+        own = np.bincount(word, weights=tokens * is_side, minlength=len(old))[:, None]
+        rest = total[:CLASSES] - member * own
+        gain -= weight(rest + own) - weight(rest)
+    return np.argmax(gain + 1e-6 * member, axis=1)
+
+
+def exchange_all(texts: DataFrame, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The table of classes after all words were exchanged, and how often class follows class."""
+    context = texts.sparkSession.sparkContext
+    best = None
+    for turn in range(ROUNDS + 1):
+        sent = context.broadcast(table)
+        beside = (texts.mapInArrow(neighbour_counter(sent, turn < ROUNDS),
+                                   "unit int, side int, tokens long")
+                  .repartition("unit").groupBy("unit", "side").agg(F.sum("tokens").alias("tokens"))
+                  .groupBy("unit").agg(F.collect_list(F.struct("side", "tokens")).alias("beside"))
+                  .checkpoint())
+        follow = np.zeros((ALL_CLASSES, ALL_CLASSES))
+        for r in beside.where("unit < 0").collect():
+            for side, tokens in r["beside"]:
+                follow[-1 - r["unit"], side] = tokens
+        # Words move at the same time, so a round can also make the text less likely.
+        if best and likelihood(follow) <= likelihood(best[1]):
+            break
+        best = table, follow
+        if turn == ROUNDS:
+            break
+
+        def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for first in range(0, batch.num_rows, 500):
+                    part = batch.slice(first, 500)
+                    unit, lists = part.column("unit").to_numpy(), part.column("beside")
+                    side, tokens = (v.to_numpy() for v in lists.flatten().flatten())
+                    ends = np.cumsum(lists.value_lengths().to_numpy())
+                    new = best_classes(sent.value[unit], np.append(0, ends[:-1]), side, tokens,
+                                       follow)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(unit), pa.array(new.astype(np.int32))], ["unit", "class"])
+
+        moved = beside.where("unit >= 0").mapInArrow(move, "unit int, class int").toArrow()
+        table = table.copy()
+        table[moved["unit"].to_numpy()] = moved["class"].to_numpy()
+        sent.destroy()
+    return best
+
+
 @dataclass
 class ClassModel:
     """What every task needs to score texts; its size doesn't depend on the corpus."""
 
-    units: Units
-    class_of_unit: np.ndarray
+    table: np.ndarray
     log_next: np.ndarray
     head: np.ndarray
     head_count: np.ndarray
-    log_emit_unit: np.ndarray
-    form_tokens: np.ndarray
-    form_words: np.ndarray
+    class_size: np.ndarray
     tokens: int
     vocabulary: int
     texts: int
@@ -205,30 +337,30 @@ class ClassModel:
         return np.log10((np.maximum(count, 0) + 1) / (self.tokens + self.vocabulary + 1))
 
     def score(self, texts: pa.Array) -> list[pa.Array]:
-        """Per text: tokens, known tokens, base and model score, and words outside the head."""
+        """Per text: tokens, known tokens, base and model score, and words outside the head.
+
+        The model score lacks only the counts of the words outside.
+        """
         words = split_words(texts, lower=True)
         keys, row = word_keys(words), words.row_of_word()
-        unit = self.units.of(keys)
+        of_word = classes_of(keys, self.table[slots_of(keys, self.table)])
         count = np.full(len(keys), -1, dtype=np.int64)
         if len(self.head):
             at = np.minimum(np.searchsorted(self.head, keys), len(self.head) - 1)
             count = np.where(self.head[at] == keys, self.head_count[at], -1)
         rare = count < 0
-        form = keys & (FORMS - 1)
-        emit = np.where(unit < CLUSTERED_WORDS, self.log_emit_unit[np.minimum(
-            unit, CLUSTERED_WORDS - 1)], np.log10((np.maximum(count, 0) + 1) / (
-                self.form_tokens[form] + self.form_words[form] + 1)))
+        emit = np.log10((np.maximum(count, 0) + 1) / self.class_size[of_word])
 
         def per_text(values: np.ndarray) -> np.ndarray:
             return np.bincount(row, weights=values, minlength=len(texts))
 
-        line = self.class_of_unit[with_ends(unit, words.rows, END)]
+        line = with_ends(of_word, words.rows, END_CLASS)
         steps = np.concatenate([[0], np.cumsum(self.log_next[line[:-1], line[1:]])])
         ends = words.rows + np.arange(len(texts) + 1)
         tokens = np.diff(words.rows) + 1
         known = per_text(count > 0).astype(np.int64) + (self.texts > 0)
         base = per_text(np.where(rare, 0, self.base(count))) + self.base(np.array(self.texts))
-        score = per_text(np.where(rare, 0, emit)) + np.diff(steps[ends])
+        score = per_text(emit) + np.diff(steps[ends])
         outside = pa.ListArray.from_arrays(
             pa.array(np.concatenate([[0], np.cumsum(rare)])[words.rows], pa.int32()),
             pa.array(keys[rare]))
@@ -242,10 +374,6 @@ def train(texts: DataFrame) -> tuple[ClassModel, DataFrame]:
     counts = (texts.mapInArrow(word_counts, "word long, form int, tokens long")
               .groupBy("word", "form").agg(F.sum("tokens").alias("tokens")).checkpoint())
     documents = texts.count()
-    by_form = {r["form"]: r for r in counts.groupBy("form").agg(
-        F.sum("tokens").alias("tokens"), F.count(F.lit(1)).alias("words")).collect()}
-    form_tokens = np.array([by_form[f]["tokens"] if f in by_form else 0 for f in range(FORMS)])
-    form_words = np.array([by_form[f]["words"] if f in by_form else 0 for f in range(FORMS)])
 
     size = F.least("tokens", F.lit(100_000)).alias("size")
     most, least = 0, 1
@@ -258,30 +386,47 @@ def train(texts: DataFrame) -> tuple[ClassModel, DataFrame]:
     words, tokens = head["word"].to_numpy(), head["tokens"].to_numpy()
     order = np.argsort(words)
     words, tokens = words[order], tokens[order]
-    top = np.sort(np.argsort(-tokens, kind="stable")[:CLUSTERED_WORDS])
+    top = np.sort(np.argsort(-tokens, kind="stable")[:FIRST_WORDS])
     units = Units(words[top], np.arange(len(top)))
 
     pairs = np.zeros(UNITS * UNITS)
     found = (texts.mapInArrow(pair_counter(units), "pair long, tokens long")
              .groupBy("pair").agg(F.sum("tokens").alias("tokens")).toArrow())
     pairs[found["pair"].to_numpy()] = found["tokens"].to_numpy()
-    pairs = pairs.reshape(UNITS, UNITS)
-    class_of_unit = exchange_clusters(pairs, CLUSTERED_WORDS, CLASSES)
-
-    size = int(class_of_unit.max()) + 1
-    follow = np.zeros((size, size))
-    np.add.at(follow, (class_of_unit[:, None], class_of_unit[None, :]), pairs)
-    share = (follow.sum(axis=0) + 1) / (follow.sum() + size)
-    log_next = np.log10((follow + size * share) / (follow.sum(axis=1, keepdims=True) + size))
-    in_class = np.bincount(class_of_unit[:len(top)], weights=tokens[top], minlength=size)
-    emit = np.zeros(CLUSTERED_WORDS)
-    emit[:len(top)] = np.log10(tokens[top] / in_class[class_of_unit[:len(top)]])
-    np.subtract.at(form_tokens, words[top] & (FORMS - 1), tokens[top])
-    np.subtract.at(form_words, words[top] & (FORMS - 1), 1)
-    total = sum(r["tokens"] for r in by_form.values()) + documents
-    vocabulary = sum(r["words"] for r in by_form.values()) + (documents > 0)
-    model = ClassModel(units, class_of_unit, log_next, words, tokens, emit, form_tokens, form_words,
-                       total, vocabulary, documents)
+    first = exchange_clusters(pairs.reshape(UNITS, UNITS), FIRST_WORDS, CLASSES)
+
+    clustered = counts.where(F.col("tokens") >= LEAST_TOKENS)
+    table = np.full(min(SLOTS, 1 << (32 * max(clustered.count(), len(top), 1)).bit_length()),
+                    BY_FORM, dtype=np.uint8)
+    slot = F.shiftrightunsigned("word", 3).bitwiseAND(F.lit(len(table) - 1)).cast("int")
+    table[clustered.select(slot.alias("slot")).distinct().toArrow()["slot"].to_numpy()] = UNDECIDED
+    table[slots_of(words[top], table)] = first[:len(top)]
+    table, follow = exchange_all(texts, table)
+
+    share = (follow.sum(axis=0) + 1) / (follow.sum() + ALL_CLASSES)
+    log_next = np.log10((follow + ALL_CLASSES * share)
+                        / (follow.sum(axis=1, keepdims=True) + ALL_CLASSES))
+    sent = texts.sparkSession.sparkContext.broadcast(table)
+
+    def sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((2, ALL_CLASSES))
+        for batch in batches:
+            keys = batch.column("word").to_numpy()
+            of_word = classes_of(keys, sent.value[slots_of(keys, sent.value)])
+            total[0] += np.bincount(of_word, batch.column("tokens").to_numpy(), ALL_CLASSES)
+            total[1] += np.bincount(of_word, minlength=ALL_CLASSES)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.arange(ALL_CLASSES)), *map(pa.array, total.astype(np.int64))],
+            ["class", "tokens", "words"])
+
+    in_class = np.zeros((2, ALL_CLASSES), dtype=np.int64)
+    for r in (counts.mapInArrow(sizes, "class long, tokens long, words long").groupBy("class")
+              .agg(F.sum("tokens").alias("tokens"), F.sum("words").alias("words")).collect()):
+        in_class[:, r["class"]] = r["tokens"], r["words"]
+    sent.destroy()
+    all_tokens, vocabulary = in_class.sum(axis=1).tolist()
+    model = ClassModel(table, log_next, words, tokens, in_class.sum(axis=0) + 1,
+                       all_tokens + documents, vocabulary + (documents > 0), documents)
     return model, counts.where(F.col("tokens") < least).select("word", "tokens")
 
 
@@ -305,9 +450,6 @@ def score_texts(docs: DataFrame, model: ClassModel, rest: DataFrame) -> DataFram
                             .alias("place", "word"))
               .select("row", "word", *[F.when(first, F.col(c)).alias(c) for c in names[:-1]]))
     count = F.coalesce("tokens", F.lit(0))
-    form = F.col("word").bitwiseAND(F.lit(FORMS - 1)).cast("int") + 1
-    of_form = F.element_at(F.array(*[F.lit(float(t + w + 1)) for t, w in
-                                     zip(model.form_tokens, model.form_words)]), form)
     is_word = F.col("word").isNotNull()
 
     def total(name: str, more: Column) -> Column:
@@ -317,7 +459,7 @@ def score_texts(docs: DataFrame, model: ClassModel, rest: DataFrame) -> DataFram
         F.max("doc_id").alias("doc_id"), F.max("n_tokens").alias("n_tokens"),
         total("n_known", (count > 0).cast("long")),
         total("base_score", F.log10((count + 1) / float(model.tokens + model.vocabulary + 1))),
-        total("score", F.log10((count + 1) / of_form))).drop("row"))
+        total("score", F.log10(count + 1.0))).drop("row"))
 
 
 def score_language(spark: SparkSession, sf_dir: str) -> DataFrame:

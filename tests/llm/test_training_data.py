@@ -141,6 +141,23 @@ def test_language_scores_of_odd_rows(docs):
     assert all(r.score < 0 and r.n_known == r.n_tokens for r in rows)
 
 
+def test_words_beyond_the_most_frequent_have_learned_classes(spark):
+    # Two made-up languages that never mix, with more words than are exchanged one by one.
+    rng = random.Random(5)
+    languages = [[f"{start}{''.join(chr(97 + int(d)) for d in str(i))}" for i in range(1200)]
+                 for start in "xy"]
+    weights = [4] * 600 + [1] * 600
+    rows = [(i, " ".join(rng.choices(languages[i % 2], weights, k=100))) for i in range(800)]
+    model, rest = class_lm.train(spark.createDataFrame(rows, "doc_id long, text string"))
+    one, other = (words[700:760] for words in languages)
+    apart = " ".join(one + other)
+    mixed = " ".join(w for pair in zip(one, other) for w in pair)
+    score = {r.doc_id: r.score for r in class_lm.score_texts(
+        spark.createDataFrame([(0, apart), (1, mixed)], "doc_id long, text string"),
+        model, rest).collect()}
+    assert score[0] > score[1] + 20
+
+
 def test_toxic_texts_score_higher(spark):
     rng = random.Random(0)
     rows = [(i, " ".join(rng.choices(WORDS, k=20) + ["awful"] * (i % 4 == 0))) for i in range(400)]
