@@ -322,7 +322,7 @@ def exchange_all(texts: DataFrame, table: np.ndarray) -> tuple[np.ndarray, np.nd
 
 @dataclass
 class ClassModel:
-    """What every task needs to score texts; its size doesn't depend on the corpus."""
+    """What every task needs to score texts; its size is bounded by ``SLOTS`` and ``HEAD_WORDS``."""
 
     table: np.ndarray
     log_next: np.ndarray
