@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mercata.operators.filters import is_valid_line
@@ -45,14 +45,21 @@ def valid_order_lines_at(order_lines: DataFrame, dt: DateLike, exclude_brands=()
     """
     lines = valid_lines(order_lines, exclude_brands, brand_type, require_brand)
     if created_from is not None:
-        lines = lines.where(F.col("created_at") >= F.lit(midnight(created_from)))
+        lines = lines.where(F.col("created_at") >= midnight(created_from))
     if created_before is not None:
-        lines = lines.where(F.col("created_at") < F.lit(midnight(created_before)))
+        lines = lines.where(F.col("created_at") < midnight(created_before))
     return order_lines_at(lines, dt)
 
 
-def midnight(day: DateLike) -> _dt.datetime:
-    return _dt.datetime.combine(as_date(day), _dt.time())
+def midnight(day: DateLike) -> Column:
+    """The start of a day as the tables store times: without a time zone, whatever the session's."""
+    return F.lit(f"{as_date(day)} 00:00:00").cast("timestamp_ntz")
+
+
+def hour_start(time: str) -> Column:
+    """The full hour that a time without time zone lies in."""
+    parts = (part(time) for part in (F.year, F.month, F.dayofmonth, F.hour))
+    return F.make_timestamp_ntz(*parts, F.lit(0), F.lit(0))
 
 
 def d_minus_1(as_of: DateLike):

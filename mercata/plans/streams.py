@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercata.functions.columns import safe_int
-from mercata.plans.common import valid_lines
+from mercata.plans.common import hour_start, valid_lines
 from mercata.plans.cubes import brand_lookup
 from mercata.session import work_dir
 from mercata.sources.tables import DateLike, as_date, table_path
@@ -132,7 +132,7 @@ def hourly_brand_uv(events: DataFrame) -> DataFrame:
 
 def _event_rows(visits: DataFrame, known: DataFrame) -> DataFrame:
     rows = visits.where(F.col("brand_id").isNotNull()).select(
-        F.date_trunc("hour", "event_time").cast("timestamp_ntz").alias("hour"),
+        hour_start("event_time").alias("hour"),
         safe_int("brand_id").alias("_num"), "user_id",
         F.to_json(F.array(*[F.col(c).cast("string") for c in EVENT_COLUMNS])).alias("row_key"))
     rows = rows.join(known, rows["_num"] == known["_known_brand"], "left")
