@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mercata.sources.tables import DateLike, as_date
@@ -28,3 +28,16 @@ def period_to_date_flags(ts: str | Column, as_of: DateLike) -> tuple[Column, Col
     ytd = month_day < F.lit(run.month * 100 + run.day)
     mtd = ytd & (F.month(c) == F.lit(run.month))
     return ytd, mtd
+
+
+def not_in(rows: DataFrame, column: str, listed: DataFrame) -> DataFrame:
+    """Rows whose ``column`` is not in the one column of ``listed``, by the rules of SQL's NOT IN.
+
+    A NULL in the list leaves no row, and a row without a value stays only if the list is empty. Both
+    are looked up once; the rest is a plain anti join, which needs no broadcast.
+    """
+    listed = listed.toDF(column)
+    nulls = listed.agg(F.count_if(F.col(column).isNull())).scalar()
+    size = listed.agg(F.count(F.lit(1))).scalar()
+    return (rows.where((nulls == 0) & (F.col(column).isNotNull() | (size == 0)))
+            .join(listed, column, "left_anti"))

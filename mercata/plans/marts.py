@@ -18,17 +18,20 @@ from pyspark.sql import functions as F
 from mercata import DEFAULT_AS_OF
 from mercata.functions.columns import month_index
 from mercata.operators.aggregates import ratio
-from mercata.plans.common import d_minus_1, order_lines_at, valid_order_lines_at
+from mercata.operators.filters import not_in
+from mercata.plans.common import d_minus_1, valid_order_lines_at
 from mercata.plans.forecast import rolling_forecast
 from mercata.plans.funnels import OWN_BRAND_DESC
+from mercata.plans.sales_mart import (current_sales_mart, slice_of, with_first_month,
+                                      with_goods_type)
 from mercata.sources.tables import DateLike, TableSet, as_date, dedupe_snapshot, scan_snapshot
 
 #: Repurchase cycles in months and their labels.
 CYCLES = {1: (1, "monthly"), 2: (3, "quarterly"), 3: (6, "half-yearly"), 4: (12, "yearly")}
 #: Member level used for "all levels" rows of the level-split marts.
 TOTAL_LEVEL = 99
-#: Upgrade gift packs are their own goods type; everything else is regular goods.
-GIFT_PACK_TYPES = (1, 2, 3, 4, 5)
+#: Goods types of gift packs, which don't bring buyers back.
+GIFT_PACKS = (21, 22, 23)
 #: Member tiers of the recruitment targets, by member level.
 TIER_LEVELS = {"vip_target": 1, "svip_target": 2, "vvip_target": 3, "hk_target": 4}
 #: Months of approvals averaged into a recruitment target.
@@ -40,14 +43,12 @@ FROM_2021 = _dt.date(2021, 1, 1)
 
 
 def _lines(order_lines: DataFrame, as_of: DateLike) -> DataFrame:
-    """Valid lines of the D-1 snapshot with month, month index and goods type."""
+    """Valid lines of the D-1 snapshot with day, month and month index."""
     lines = valid_order_lines_at(order_lines, d_minus_1(as_of))
     return lines.withColumns({
         "day": F.to_date("created_at"),
         "month": F.trunc("created_at", "MM"),
         "mi": month_index("created_at"),
-        "goods_type": F.when(F.col("upgrade_gift_type").isin(*GIFT_PACK_TYPES), F.lit(1))
-        .otherwise(F.lit(0)),
     })
 
 
@@ -55,11 +56,6 @@ def _own(df: DataFrame) -> DataFrame:
     return df.where(F.col("brand_type") == 1)
 
 
-def _platform_first_month(lines: DataFrame) -> DataFrame:
-    """Each buyer's first month on the platform (over all valid lines)."""
-    return lines.groupBy("user_id").agg(F.min("month").alias("first_month"))
-
-
 # ----------------------------------------------------------------------------- penetration
 
 def brand_penetration_monthly(order_lines: DataFrame, as_of: DateLike = DEFAULT_AS_OF) -> DataFrame:
@@ -203,10 +199,11 @@ def brand_repurchase_rates(order_lines: DataFrame, as_of: DateLike = DEFAULT_AS_
         *[ratio(f"rp{n}", "user_cnt").alias(f"{names[n]}_rep_rate") for n, _ in CYCLES.values()])
 
 
-def brand_returning_users(order_lines: DataFrame, as_of: DateLike = DEFAULT_AS_OF) -> DataFrame:
+def brand_returning_users(order_lines: DataFrame, details: DataFrame,
+                          as_of: DateLike = DEFAULT_AS_OF) -> DataFrame:
     """Own-brand buyer pool of the N months before each month and how many of it return.
 
-    Regular goods only (upgrade gift packs excluded). A buyer is in a brand's
+    Lines of gift packs or of unknown goods type don't count. A buyer is in a brand's
     month-m pool of cycle N when they bought the brand in months m-N .. m-1.
     ``ret_user_cnt``: pool buyers who buy the brand in m; ``ret_user_cnt_all``:
     pool buyers who buy anything on the platform in m.
@@ -220,7 +217,8 @@ def brand_returning_users(order_lines: DataFrame, as_of: DateLike = DEFAULT_AS_O
     returns join the intervals to the buyer's active months on the buyer key.
     No buyer-month row is copied once per pool month.
     """
-    lines = _lines(order_lines, as_of).where(F.col("goods_type") == 0)
+    lines = with_goods_type(_lines(order_lines, as_of), details).where(
+        ~F.col("goods_type").isin(*GIFT_PACKS))
     rows = _buyer_brand_months(lines).select("user_id", "brand_id", "mi")
     active = lines.where(F.col("user_id").isNotNull()).select(
         "user_id", F.col("mi").alias("a")).distinct()
@@ -268,60 +266,48 @@ def brand_returning_users(order_lines: DataFrame, as_of: DateLike = DEFAULT_AS_O
 
 # ------------------------------------------------------------------------------- sales
 
-def _sales_measures(prefix_user: str = "user_cnt") -> list[Column]:
-    return [F.sum("gmv").alias("gmv"),
-            F.sum(F.when(F.col("is_buy_refund_same_month") == "Y", F.col("gmv"))
-                  .otherwise(F.lit(0))).alias("refund_gmv"),
-            F.count_distinct("user_id").alias(prefix_user),
-            F.count_distinct("order_id").alias("order_cnt"),
-            F.sum("count_coll").cast("bigint").alias("quantity")]
+def barcode_monthly_sales(mart: DataFrame) -> DataFrame:
+    """Own-brand barcode sales per month, buyer novelty, level and goods type, from 2020.
 
-
-def barcode_monthly_sales(order_lines: DataFrame, as_of: DateLike = DEFAULT_AS_OF) -> DataFrame:
-    """Own-brand barcode sales per month, buyer novelty, level and goods type, from 2020."""
-    lines = _lines(order_lines, as_of)
-    first = _platform_first_month(lines)
-    own = _own(lines).join(first, "user_id", "left").where(F.col("month") >= F.lit(FROM_2020))
-    is_new = (F.col("first_month") == F.col("month")).cast("int")
-    agg = own.groupBy("month", is_new.alias("is_month_new_buy"),
-                      F.col("level_by_order_new").alias("level_by_order"), "goods_type",
-                      "brand_id", F.col("bar_code").alias("barcode")).agg(*_sales_measures())
-    return agg.where(F.col("gmv") > 0).select(
-        F.col("month").alias("month_date"), "is_month_new_buy", "level_by_order", "goods_type",
-        "brand_id", "barcode", "gmv", "refund_gmv", "user_cnt", "order_cnt", "quantity",
-        F.round(F.try_divide(F.col("gmv"), F.col("user_cnt")), 2).alias("acs"),
+    Read from the sales mart; buyers are new (1) in the month of their first purchase, else 2.
+    """
+    cells = slice_of(mart, "month", "barcode").where(
+        (F.col("brand_type") == 1) & (F.col("period") >= F.lit(FROM_2020)) & (F.col("gmv") > 0))
+    return cells.select(
+        F.col("period").alias("month_date"), F.col("is_new").alias("is_month_new_buy"),
+        F.col("level").alias("level_by_order"), "goods_type", "brand_id",
+        F.col("bar_code").alias("barcode"), "gmv", "refund_gmv",
+        F.col("buyer_cnt").alias("user_cnt"), "order_cnt", "quantity",
+        F.round(F.try_divide(F.col("gmv"), F.col("buyer_cnt")), 2).alias("acs"),
         F.round(F.try_divide(F.col("gmv"), F.col("order_cnt")), 2).alias("aco"))
 
 
-def brand_new_old_sales(order_lines: DataFrame, as_of: DateLike = DEFAULT_AS_OF) -> DataFrame:
+def brand_new_old_sales(order_lines: DataFrame, details: DataFrame,
+                        as_of: DateLike = DEFAULT_AS_OF) -> DataFrame:
     """Brand sales by month, new-to-brand or returning buyer, member level and goods type."""
-    lines = _lines(order_lines, as_of).where(F.col("brand_id").isNotNull())
-    first = lines.groupBy("user_id", "brand_id").agg(F.min("month").alias("first_month"))
-    j = lines.join(first, ["user_id", "brand_id"], "left")
-    is_new = F.coalesce((F.col("first_month") == F.col("month")).cast("int"), F.lit(0))
-    agg = j.groupBy("month", "brand_id", is_new.alias("is_new"),
-                    F.col("goods_type").alias("goods_type_id"),
-                    F.col("level_by_order_new").alias("level_by_order")).agg(
-        *_sales_measures("customer_cnt"), F.count_distinct("bar_code").alias("sku_cnt"))
-    return agg.select(F.col("month").alias("date"), "brand_id", "is_new", "goods_type_id",
-                      "level_by_order", "gmv", "refund_gmv",
-                      F.col("quantity").alias("unit_sold"), "customer_cnt", "order_cnt",
-                      "sku_cnt")
-
-
-def platform_new_old_sales(order_lines: DataFrame, as_of: DateLike = DEFAULT_AS_OF) -> DataFrame:
-    """Platform sales by month, new or returning buyer, member level and goods type."""
-    lines = _lines(order_lines, as_of)
-    j = lines.join(_platform_first_month(lines), "user_id", "left")
-    is_new = F.coalesce((F.col("first_month") == F.col("month")).cast("int"), F.lit(0))
-    agg = j.groupBy("month", is_new.alias("is_new"),
-                    F.col("level_by_order_new").alias("level_by_order"), "goods_type").agg(
-        *_sales_measures())
-    return agg.select(F.col("month").alias("month_date"), "is_new", "level_by_order",
-                      "goods_type", "gmv", "refund_gmv", "user_cnt", "order_cnt", "quantity")
+    lines = valid_order_lines_at(order_lines, d_minus_1(as_of), require_brand=True)
+    lines = with_goods_type(with_first_month(lines, "user_id", "brand_id"), details)
+    refunded = F.when(F.col("is_buy_refund_same_month") == "Y", F.col("gmv")).otherwise(F.lit(0))
+    return lines.groupBy(F.col("month").alias("date"), "brand_id",
+                         F.col("first_day").isNotNull().cast("int").alias("is_new"),
+                         F.col("goods_type").alias("goods_type_id"),
+                         F.col("level_by_order_new").alias("level_by_order")).agg(
+        F.sum("gmv").alias("gmv"), F.sum(refunded).alias("refund_gmv"),
+        F.sum("count_coll").cast("bigint").alias("unit_sold"),
+        F.count_distinct("user_id").alias("customer_cnt"),
+        F.count_distinct("order_id").alias("order_cnt"),
+        F.count_distinct("bar_code").alias("sku_cnt"))
+
 
+def platform_new_old_sales(mart: DataFrame) -> DataFrame:
+    """Platform sales by month, new (1) or returning (2) buyer, member level and goods type."""
+    return slice_of(mart, "month", "platform").select(
+        F.col("period").alias("month_date"), "is_new", F.col("level").alias("level_by_order"),
+        "goods_type", "gmv", "refund_gmv", F.col("buyer_cnt").alias("user_cnt"), "order_cnt",
+        "quantity")
 
-def watchlist_daily_sales(order_lines: DataFrame, goods: DataFrame,
+
+def watchlist_daily_sales(order_lines: DataFrame, details: DataFrame, goods: DataFrame,
                           as_of: DateLike = DEFAULT_AS_OF,
                           watchlist: DataFrame | None = None) -> DataFrame:
     """This year's daily sales of watched own-brand barcodes with week and product names.
@@ -338,18 +324,14 @@ def watchlist_daily_sales(order_lines: DataFrame, goods: DataFrame,
     if watchlist is None:
         launch = _own(lines).groupBy("bar_code").agg(F.min("day").alias("launch"))
         watchlist = launch.where(F.col("launch") >= F.lit(year_start)).select("bar_code")
-    first_day = lines.groupBy("user_id").agg(F.min("day").alias("first_day"))
     names = dedupe_snapshot(scan_snapshot(goods, d_minus_1(run)), ["goods_code"]).where(
         F.col("del_flag") != 1).select(F.col("goods_code").alias("bar_code"),
                                        F.col("goods_name").alias("product"),
                                        F.col("english_name").alias("product_en"))
-    sel = (_own(lines).where(F.col("day") >= F.lit(year_start))
-           .join(watchlist, "bar_code", "left_semi")
-           .join(first_day, "user_id", "left"))
+    sel = with_goods_type(_own(with_first_month(lines)).where(F.col("day") >= F.lit(year_start))
+                          .join(watchlist, "bar_code", "left_semi"), details)
     customer = F.when(F.col("first_day") == F.col("day"), F.lit("New")).otherwise(F.lit("Repurchase"))
-    agg = sel.groupBy("day", "brand_id", "bar_code",
-                      F.when(F.col("goods_type") == 1, F.lit("gift pack"))
-                      .otherwise(F.lit("regular")).alias("goods_type"),
+    agg = sel.groupBy("day", "brand_id", "bar_code", "goods_type",
                       F.col("level_by_order_new").alias("level"),
                       customer.alias("customer_type")).agg(
         F.max("brand_name").alias("brand_name"), F.sum("gmv").alias("gmv"),
@@ -438,24 +420,26 @@ def platform_recruitment_targets(level_changes: DataFrame,
 
 # --------------------------------------------------------------------------------- referrals
 
-def brand_sharer_metrics(order_lines: DataFrame, brands: DataFrame,
+def brand_sharer_metrics(order_lines: DataFrame, details: DataFrame, brands: DataFrame,
                          as_of: DateLike = DEFAULT_AS_OF) -> DataFrame:
     """Monthly referral metrics per brand, without brands listed as not own on D-1.
 
-    A sale is referred when the line carries a referring seller code. Brands
-    absent from the dimension stay; lines without a brand drop out.
+    A sale is referred when the line carries a referring seller code; the seller's income is the
+    commission of these lines. Brands absent from the dimension stay; lines without a brand drop out.
     """
-    lines = _lines(order_lines, as_of)
+    details = details.select("order_goods_id", "goods_type", "sharer_commission")
+    lines = _lines(order_lines, as_of).join(details, "order_goods_id", "left")
     not_own = scan_snapshot(brands, d_minus_1(as_of)).where(
         F.col("brand_type_desc") != F.lit(OWN_BRAND_DESC)).select("brand_id")
-    lines = lines.where(F.col("brand_id").isNotNull()).join(not_own, "brand_id", "left_anti")
+    lines = not_in(lines.where(F.col("brand_id").isNotNull()), "brand_id", not_own)
     referred = lines.where(F.col("grow_or_sup_id_code_bo").isNotNull()
                            & (F.col("grow_or_sup_id_code_bo") != ""))
     per = referred.groupBy("mi", "month", "brand_id", "goods_type").agg(
         F.count_distinct("grow_or_sup_id_code_bo").alias("active_sharer"),
         F.count_distinct("user_id").alias("success_shared"),
         F.sum("gmv").alias("success_shared_gmv"),
-        F.count_distinct("order_id").alias("success_shared_ords"))
+        F.count_distinct("order_id").alias("success_shared_ords"),
+        F.sum("sharer_commission").alias("sharer_income"))
     # Cumulative sharers per month: new sharers counted at their first referral month,
     # summed over the month series (one row per calendar month, a tiny table).
     first_ref = referred.groupBy("grow_or_sup_id_code_bo").agg(F.min("mi").alias("mi"))
@@ -471,81 +455,58 @@ def brand_sharer_metrics(order_lines: DataFrame, brands: DataFrame,
         F.col("success_shared").cast("bigint"), "success_shared_gmv",
         F.col("success_shared_ords").cast("bigint"),
         ratio("active_sharer", "total_sharer").alias("active_sharer_ratio"),
-        ratio("success_shared", "active_sharer").alias("avg_success_shared"))
+        ratio("success_shared", "active_sharer").alias("avg_success_shared"), "sharer_income",
+        ratio("sharer_income", "active_sharer").alias("sharer_avg_income"))
 
 
 # ----------------------------------------------------------------------------- platform funnels
 
-_FUNNEL_EVENTS = {"addcart_user_cnt": ["addcart"], "addbuy_user_cnt": ["addcart", "buynow"],
-                  "buynow_user_cnt": ["buynow"], "pay_suc_cnt": ["pay"]}
-
-
-def _visits_with_novelty(product_visits: DataFrame, platform_visits: DataFrame) -> DataFrame:
-    """Visitor-days from both event tables, with the day's funnel flags and novelty."""
-    pv = product_visits.select(F.to_date("event_time").alias("day"), "user_id",
-                               F.lower(F.trim("event_type")).alias("ev"))
-    pl = platform_visits.select(F.to_date("event_time").alias("day"), "user_id",
-                                F.lit("visit").alias("ev"))
-    ev = pv.unionByName(pl).where(F.col("user_id").isNotNull())
-    days = ev.groupBy("user_id", "day").agg(
-        F.max((F.col("ev") == "visit").cast("int")).alias("visit"),
-        F.max((F.col("ev") != "visit").cast("int")).alias("goods"),
-        *[F.max(F.col("ev").isin(*evs).cast("int")).alias(name)
-          for name, evs in _FUNNEL_EVENTS.items()])
-    first = F.min("day").over(Window.partitionBy("user_id"))
-    return days.withColumn("login_type",
-                           F.when(F.col("day") == first, F.lit("1")).otherwise(F.lit("0")))
-
-
-def _funnel_aggs() -> list[Column]:
-    return [F.sum(F.greatest("visit", "goods")).alias("user_visit_cnt"),
-            F.sum("goods").alias("goods_user_visit_uv"),
-            *[F.sum(n).alias(n) for n in _FUNNEL_EVENTS]]
+#: Funnel steps and the events that count as them; any event is a visit.
+_FUNNEL_STEPS = {"goods": ["Browse"], "addcart_user_cnt": ["AddCart"],
+                 "addbuy_user_cnt": ["AddCart", "BuyNow"], "buynow_user_cnt": ["BuyNow"],
+                 "pay_suc_cnt": ["Pay"]}
 
 
-def platform_funnel_by_login(product_visits: DataFrame, platform_visits: DataFrame) -> DataFrame:
-    """Daily platform funnel by new (first visit that day) or returning visitor, plus a total.
+def _platform_funnel(visit_log: DataFrame, split: str) -> DataFrame:
+    """Distinct visitors per step, day, platform and ``split``, with totals over these two.
 
-    Login types are recoded as the funnel reports do: the total shows as '0',
-    returning ('0') as '2', new stays '1'. Counts are distinct visitors.
+    A visitor can use several platforms a day, so each visitor's steps are first gathered for every
+    total, and visitors are counted after that. ``all_platform`` and ``all_split`` mark totals.
     """
-    days = _visits_with_novelty(product_visits, platform_visits)
-    agg = days.groupingSets([[F.col("day"), F.col("login_type")], [F.col("day")]],
-                            F.col("day"), F.col("login_type")).agg(
-        F.grouping("login_type").alias("_all"), *_funnel_aggs())
-    login = F.when(F.col("_all") == 1, F.lit("all")).otherwise(F.col("login_type"))
-    return agg.select(F.col("day").alias("date"), F.lit("all").alias("platform"),
-                      recode_login_type_col(login).alias("is_new"), "user_visit_cnt",
-                      "goods_user_visit_uv", *_FUNNEL_EVENTS.keys())
-
-
-def recode_login_type_col(col: Column) -> Column:
-    return F.when(col == "all", F.lit("0")).when(col == "0", F.lit("2")).otherwise(col)
-
+    events = visit_log.where(F.col("user_id").isNotNull()).select(
+        F.to_date("event_time").alias("date"), "user_id", "platform", F.col(split).alias("split"),
+        "event_type")
+    keys = ["date", "user_id", "platform", "split"]
+    sets = [keys, keys[:3], ["date", "user_id", "split"], keys[:2]]
+    visitors = events.groupingSets([[F.col(key) for key in some] for some in sets],
+                                   *[F.col(key) for key in keys]).agg(
+        F.grouping("platform").alias("all_platform"), F.grouping("split").alias("all_split"),
+        *[F.max(F.col("event_type").isin(kinds).cast("int")).alias(step)
+          for step, kinds in _FUNNEL_STEPS.items()])
+    return visitors.groupBy("date", "all_platform", "platform", "all_split", "split").agg(
+        F.count(F.lit(1)).alias("visitors"), *[F.sum(step).alias(step) for step in _FUNNEL_STEPS]
+    ).withColumn("platform", F.when(F.col("all_platform") == 1, "all").otherwise(F.col("platform")))
+
+
+def platform_funnel_by_login(visit_log: DataFrame) -> DataFrame:
+    """Daily funnel by platform and by new or returning visitor, each with totals.
+
+    Login types are shown as the funnel reports do: '0' is the total, '1' new and '2' returning
+    ('0' in the log).
+    """
+    is_new = (F.when(F.col("all_split") == 1, "0").when(F.col("split") == "0", "2")
+              .otherwise(F.col("split")))
+    return _platform_funnel(visit_log, "login_type").select(
+        "date", "platform", is_new.alias("is_new"), F.col("visitors").alias("user_visit_cnt"),
+        F.col("goods").alias("goods_user_visit_uv"), *list(_FUNNEL_STEPS)[1:])
 
-def platform_funnel_by_level(product_visits: DataFrame, platform_visits: DataFrame,
-                             order_lines: DataFrame, members: DataFrame,
-                             as_of: DateLike = DEFAULT_AS_OF) -> DataFrame:
-    """Daily platform funnel by the visitor's member level (D-1), total level 99 shown as 0.
 
-    Visitors are matched to members through the buyer code of their order
-    lines; visitors without one form the NULL level.
-    """
-    d1 = d_minus_1(as_of)
-    codes = order_lines_at(order_lines, d1).where(
-        F.col("user_id").isNotNull() & F.col("id_code").isNotNull()).groupBy("user_id").agg(
-        F.max("id_code").alias("id_code"))
-    lv = dedupe_snapshot(scan_snapshot(members, d1), ["id_code"]).select("id_code", "level")
-    user_level = codes.join(lv, "id_code").select("user_id", "level")
-    days = _visits_with_novelty(product_visits, platform_visits).join(user_level, "user_id", "left")
-    agg = days.groupingSets([[F.col("day"), F.col("level")], [F.col("day")]],
-                            F.col("day"), F.col("level")).agg(
-        F.grouping("level").alias("_all"), *_funnel_aggs())
-    level = F.when(F.col("_all") == 1, F.lit(TOTAL_LEVEL)).otherwise(F.col("level"))
-    return agg.select(F.col("day").alias("date"), F.lit("all").alias("platform"),
-                      F.when(level == TOTAL_LEVEL, F.lit(0)).otherwise(level).cast("int")
-                      .alias("level"), F.col("user_visit_cnt").alias("uv"),
-                      F.col("goods_user_visit_uv").alias("goods_uv"), *_FUNNEL_EVENTS.keys())
+def platform_funnel_by_level(visit_log: DataFrame) -> DataFrame:
+    """Daily funnel by platform and member level, each with totals; level 0 is the total."""
+    level = F.when(F.col("all_split") == 1, 0).otherwise(F.col("split"))
+    return _platform_funnel(visit_log, "level").select(
+        "date", "platform", level.alias("level"), F.col("visitors").alias("uv"),
+        F.col("goods").alias("goods_uv"), *list(_FUNNEL_STEPS)[1:])
 
 
 # ------------------------------------------------------------------------------ job wrappers
@@ -567,24 +528,26 @@ def run_brand_repurchase_rates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_brand_returning_users(spark: SparkSession, root: str) -> DataFrame:
-    return brand_returning_users(TableSet(spark, root)["order_lines"])
+    t = TableSet(spark, root)
+    return brand_returning_users(t["order_lines"], t["order_line_details"])
 
 
 def run_barcode_monthly_sales(spark: SparkSession, root: str) -> DataFrame:
-    return barcode_monthly_sales(TableSet(spark, root)["order_lines"])
+    return barcode_monthly_sales(current_sales_mart(TableSet(spark, root)))
 
 
 def run_brand_new_old_sales(spark: SparkSession, root: str) -> DataFrame:
-    return brand_new_old_sales(TableSet(spark, root)["order_lines"])
+    t = TableSet(spark, root)
+    return brand_new_old_sales(t["order_lines"], t["order_line_details"])
 
 
 def run_platform_new_old_sales(spark: SparkSession, root: str) -> DataFrame:
-    return platform_new_old_sales(TableSet(spark, root)["order_lines"])
+    return platform_new_old_sales(current_sales_mart(TableSet(spark, root)))
 
 
 def run_watchlist_daily_sales(spark: SparkSession, root: str) -> DataFrame:
     t = TableSet(spark, root)
-    return watchlist_daily_sales(t["order_lines"], t["goods"])
+    return watchlist_daily_sales(t["order_lines"], t["order_line_details"], t["goods"])
 
 
 def run_brand_month_targets(spark: SparkSession, root: str) -> DataFrame:
@@ -603,18 +566,15 @@ def run_platform_recruitment_targets(spark: SparkSession, root: str) -> DataFram
 
 def run_brand_sharer_metrics(spark: SparkSession, root: str) -> DataFrame:
     t = TableSet(spark, root)
-    return brand_sharer_metrics(t["order_lines"], t["brands"])
+    return brand_sharer_metrics(t["order_lines"], t["order_line_details"], t["brands"])
 
 
 def run_platform_funnel_by_login(spark: SparkSession, root: str) -> DataFrame:
-    t = TableSet(spark, root)
-    return platform_funnel_by_login(t["product_visits"], t["platform_visits"])
+    return platform_funnel_by_login(TableSet(spark, root)["visit_log"])
 
 
 def run_platform_funnel_by_level(spark: SparkSession, root: str) -> DataFrame:
-    t = TableSet(spark, root)
-    return platform_funnel_by_level(t["product_visits"], t["platform_visits"],
-                                    t["order_lines"], t["members"])
+    return platform_funnel_by_level(TableSet(spark, root)["visit_log"])
 
 
 #: Mart reports built by the daily batch.
@@ -624,20 +584,22 @@ BATCH_REPORTS = {
         lambda t, d: barcode_penetration_month_end(t["order_lines"], d),
     "brand_repurchase_by_cycle": lambda t, d: brand_repurchase_by_cycle(t["order_lines"], d),
     "brand_repurchase_rates": lambda t, d: brand_repurchase_rates(t["order_lines"], d),
-    "brand_returning_users": lambda t, d: brand_returning_users(t["order_lines"], d),
-    "barcode_monthly_sales": lambda t, d: barcode_monthly_sales(t["order_lines"], d),
-    "brand_new_old_sales": lambda t, d: brand_new_old_sales(t["order_lines"], d),
-    "platform_new_old_sales": lambda t, d: platform_new_old_sales(t["order_lines"], d),
-    "watchlist_daily_sales": lambda t, d: watchlist_daily_sales(t["order_lines"], t["goods"], d),
+    "brand_returning_users": lambda t, d: brand_returning_users(
+        t["order_lines"], t["order_line_details"], d),
+    "barcode_monthly_sales": lambda t, d: barcode_monthly_sales(current_sales_mart(t, d)),
+    "brand_new_old_sales": lambda t, d: brand_new_old_sales(
+        t["order_lines"], t["order_line_details"], d),
+    "platform_new_old_sales": lambda t, d: platform_new_old_sales(current_sales_mart(t, d)),
+    "watchlist_daily_sales": lambda t, d: watchlist_daily_sales(
+        t["order_lines"], t["order_line_details"], t["goods"], d),
     "brand_month_targets": lambda t, d: brand_month_targets(t["forecast"], t["brands"], d),
     "platform_recruitment": lambda t, d: platform_recruitment(t["members"], t["level_changes"], d),
     "platform_recruitment_targets":
         lambda t, d: platform_recruitment_targets(t["level_changes"], d),
-    "brand_sharer_metrics": lambda t, d: brand_sharer_metrics(t["order_lines"], t["brands"], d),
-    "platform_funnel_by_login":
-        lambda t, d: platform_funnel_by_login(t["product_visits"], t["platform_visits"]),
-    "platform_funnel_by_level": lambda t, d: platform_funnel_by_level(
-        t["product_visits"], t["platform_visits"], t["order_lines"], t["members"], d),
+    "brand_sharer_metrics": lambda t, d: brand_sharer_metrics(
+        t["order_lines"], t["order_line_details"], t["brands"], d),
+    "platform_funnel_by_login": lambda t, d: platform_funnel_by_login(t["visit_log"]),
+    "platform_funnel_by_level": lambda t, d: platform_funnel_by_level(t["visit_log"]),
 }
 
 
@@ -647,8 +609,8 @@ _VALID_SQL = """
 WITH l AS (SELECT DISTINCT * FROM order_lines WHERE dt = DATE '2021-06-30'),
 k AS (SELECT *, CAST(date_trunc('month', created_at) AS DATE) AS month,
         CAST(created_at AS DATE) AS day,
-        CASE WHEN upgrade_gift_type IN (1, 2, 3, 4, 5) THEN 1 ELSE 0 END AS goods_type
-      FROM l WHERE paid_at IS NOT NULL AND is_free_goods = 'N' AND is_zero_amount = 'N')
+        nullif(goods_type, 0) AS goods_type
+      FROM l LEFT JOIN order_line_details USING (order_goods_id) WHERE paid_at IS NOT NULL AND is_free_goods = 'N' AND is_zero_amount = 'N')
 """
 
 BRAND_PENETRATION_MONTHLY_SQL = _VALID_SQL + """,
@@ -677,7 +639,7 @@ WHERE br.r / pl.u > 0
 
 PLATFORM_NEW_OLD_SALES_SQL = _VALID_SQL + """,
 f AS (SELECT user_id, min(month) AS first_month FROM k GROUP BY user_id)
-SELECT k.month, coalesce(CAST(f.first_month = k.month AS INT), 0) AS is_new,
+SELECT k.month, CASE WHEN f.first_month = k.month THEN 1 ELSE 2 END AS is_new,
   level_by_order_new, goods_type, sum(gmv),
   sum(CASE WHEN is_buy_refund_same_month = 'Y' THEN gmv ELSE 0 END),
   count(DISTINCT k.user_id), count(DISTINCT order_id), CAST(sum(count_coll) AS BIGINT)
@@ -717,7 +679,7 @@ def _half_up_sql(num: str, den: str) -> str:
 
 BARCODE_MONTHLY_SALES_SQL = _VALID_SQL + f""",
 f AS (SELECT user_id, min(month) AS first_month FROM k GROUP BY user_id),
-a AS (SELECT k.month, CAST(f.first_month = k.month AS INT) AS n, level_by_order_new AS lv,
+a AS (SELECT k.month, CASE WHEN f.first_month = k.month THEN 1 ELSE 2 END AS n, level_by_order_new AS lv,
         goods_type, brand_id, bar_code, sum(gmv) AS gmv,
         sum(CASE WHEN is_buy_refund_same_month = 'Y' THEN gmv ELSE 0 END) AS refund,
         count(DISTINCT k.user_id) AS u, count(DISTINCT order_id) AS o,
@@ -737,7 +699,7 @@ fd AS (SELECT user_id, min(day) AS first_day FROM k GROUP BY user_id),
 g AS (SELECT DISTINCT goods_code, goods_name, english_name FROM goods
       WHERE dt = DATE '2021-06-30' AND del_flag <> 1),
 a AS (SELECT k.day, k.brand_id, k.bar_code,
-        CASE WHEN goods_type = 1 THEN 'gift pack' ELSE 'regular' END AS gt,
+        goods_type AS gt,
         level_by_order_new AS lv,
         CASE WHEN fd.first_day = k.day THEN 'New' ELSE 'Repurchase' END AS ct,
         max(brand_name) AS bn, sum(gmv) AS gmv, CAST(sum(count_coll) AS BIGINT) AS units,
@@ -752,40 +714,23 @@ SELECT a.day, CAST(year(date_trunc('week', a.day)) AS VARCHAR) || '-W' || lpad(C
 FROM a JOIN g ON g.goods_code = a.bar_code
 """
 
-_FUNNEL_DAYS_SQL = """
-WITH ev AS (SELECT CAST(event_time AS DATE) AS day, user_id, lower(trim(event_type)) AS ev
-            FROM product_visits
-            UNION ALL SELECT CAST(event_time AS DATE), user_id, 'visit' FROM platform_visits),
-d AS (SELECT user_id, day, max(CASE WHEN ev = 'visit' THEN 1 ELSE 0 END) AS visit,
-        max(CASE WHEN ev <> 'visit' THEN 1 ELSE 0 END) AS goods,
-        max(CASE WHEN ev = 'addcart' THEN 1 ELSE 0 END) AS ac,
-        max(CASE WHEN ev IN ('addcart', 'buynow') THEN 1 ELSE 0 END) AS ab,
-        max(CASE WHEN ev = 'buynow' THEN 1 ELSE 0 END) AS bn,
-        max(CASE WHEN ev = 'pay' THEN 1 ELSE 0 END) AS pay
-      FROM ev WHERE user_id IS NOT NULL GROUP BY 1, 2),
-n AS (SELECT *, CASE WHEN day = min(day) OVER (PARTITION BY user_id) THEN '1' ELSE '0' END AS lt
-      FROM d)
-"""
-_FUNNEL_SUMS_SQL = "sum(greatest(visit, goods)), sum(goods), sum(ac), sum(ab), sum(bn), sum(pay)"
 
-PLATFORM_FUNNEL_BY_LOGIN_SQL = _FUNNEL_DAYS_SQL + f"""
-SELECT day, 'all', CASE lt WHEN '0' THEN '2' ELSE lt END, {_FUNNEL_SUMS_SQL} FROM n GROUP BY day, lt
-UNION ALL
-SELECT day, 'all', '0', {_FUNNEL_SUMS_SQL} FROM n GROUP BY day
-"""
 
-PLATFORM_FUNNEL_BY_LEVEL_SQL = _FUNNEL_DAYS_SQL + f""",
-c AS (SELECT user_id, max(id_code) AS id_code
-      FROM (SELECT DISTINCT * FROM order_lines WHERE dt = DATE '2021-06-30')
-      WHERE user_id IS NOT NULL AND id_code IS NOT NULL GROUP BY user_id),
-m AS (SELECT DISTINCT id_code, level FROM members WHERE dt = DATE '2021-06-30'),
-ul AS (SELECT c.user_id, m.level FROM c JOIN m USING (id_code)),
-x AS (SELECT n.*, ul.level FROM n LEFT JOIN ul USING (user_id))
-SELECT day, 'all', CASE WHEN level = 99 THEN 0 ELSE level END, {_FUNNEL_SUMS_SQL}
-FROM x GROUP BY day, level
-UNION ALL
-SELECT day, 'all', 0, {_FUNNEL_SUMS_SQL} FROM x GROUP BY day
-"""
+def _funnel_sql(label: str, total: str) -> str:
+    def visitors(kinds: str) -> str:
+        return f"count(DISTINCT user_id) FILTER (event_type IN ({kinds}))"
+
+    counts = ", ".join(["count(DISTINCT user_id)", *map(visitors, (
+        "'Browse'", "'AddCart'", "'AddCart', 'BuyNow'", "'BuyNow'", "'Pay'"))])
+    source = "FROM visit_log WHERE user_id IS NOT NULL GROUP BY ALL"
+    return " UNION ALL ".join(
+        f"SELECT CAST(event_time AS DATE), {platform}, {part}, {counts} {source}"
+        for platform in ("platform", "'all'") for part in (label, total))
+
+
+PLATFORM_FUNNEL_BY_LOGIN_SQL = _funnel_sql(
+    "CASE login_type WHEN '0' THEN '2' ELSE login_type END", "'0'")
+PLATFORM_FUNNEL_BY_LEVEL_SQL = _funnel_sql("level", "0")
 
 BRAND_REPURCHASE_RATES_SQL = _VALID_SQL + """,
 b AS (SELECT user_id, brand_id, month, min(level_by_order_new) AS lv

@@ -8,7 +8,8 @@ import pytest
 
 TABLES = ["order_lines", "first_payments", "members", "level_changes", "product_visits",
           "platform_visits", "tickets", "sku", "goods", "brands", "forecast",
-          "brand_visit_funnel"]
+          "brand_visit_funnel", "order_line_details", "visit_log", "promotions",
+          "platform_activities"]
 
 
 def data_dir(scale: str = "sf0.01") -> str:

@@ -74,8 +74,9 @@ def test_returning_users_match_brute_force(spark, root, duck):
         "date", "brand_id", "cycle", "user_pool", "ret_user_cnt", "ret_user_cnt_all")
     sql = """
     WITH l AS (SELECT DISTINCT * FROM order_lines WHERE dt = DATE '2021-06-30'),
-    k AS (SELECT * FROM l WHERE paid_at IS NOT NULL AND is_free_goods = 'N' AND is_zero_amount = 'N'
-          AND coalesce(upgrade_gift_type NOT IN (1, 2, 3, 4, 5), true)),
+    k AS (SELECT l.* FROM l JOIN order_line_details USING (order_goods_id)
+          WHERE paid_at IS NOT NULL AND is_free_goods = 'N' AND is_zero_amount = 'N'
+          AND goods_type NOT IN (0, 21, 22, 23)),
     b AS (SELECT DISTINCT user_id, brand_id, CAST(date_trunc('month', created_at) AS DATE) AS m FROM k
           WHERE brand_type = 1 AND user_id IS NOT NULL AND brand_id IS NOT NULL),
     a AS (SELECT DISTINCT user_id, CAST(date_trunc('month', created_at) AS DATE) AS m FROM k
