@@ -19,12 +19,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mercata import DEFAULT_AS_OF
-from mercata.plans import (cohorts, complaints, cubes, forecast, funnels, marts, members,
-                           quality, rfm, sales, scorecard)
+from mercata.plans import (attribution, baskets, cohorts, complaints, cubes, forecast, funnels,
+                           marts, members, promotions, quality, rfm, sales, scorecard)
 from mercata.sources.files import export_csv
 from mercata.sources.serving import refresh_if_stale
 from mercata.sources.store import publish, read_published
-from mercata.sources.tables import DateLike, TableSet, as_date, day_before
+from mercata.sources.tables import DateLike, TableSet, as_date, day_before, distinct_snapshots
 
 STATUS_SCHEMA = T.StructType([
     T.StructField("job", T.StringType()), T.StructField("status", T.StringType()),
@@ -77,7 +77,7 @@ REPORTS: dict[str, Report] = {
     "member_headcount": lambda t, d: members.member_headcount(t["members"]),
     "member_level_transitions":
         lambda t, d: members.member_level_transitions(t["level_changes"], t["members"], d),
-    "member_attribute_history": lambda t, d: members.member_attribute_history(t["members"]),
+    "member_attribute_history": lambda t, d: members.current_member_history(t),
     "rolling_forecast": lambda t, d: forecast.rolling_forecast(t["forecast"]),
     "nearest_forecast_per_issue": lambda t, d: forecast.nearest_forecast_per_issue(t["forecast"]),
     "brand_forecast_accuracy":
@@ -87,6 +87,14 @@ REPORTS: dict[str, Report] = {
         t["order_lines"], t["product_visits"], t["forecast"], last_quarter(d)),
     "barcode_gmv_bands": lambda t, d: scorecard.barcode_gmv_bands(t["order_lines"],
                                                                   last_quarter(d)),
+    "brand_scorecard": lambda t, d: scorecard.brand_scorecard(
+        t["order_lines"], t["product_visits"], t["forecast"], last_quarter(d)),
+    "brand_browse_attribution": lambda t, d: attribution.brand_browse_attribution(
+        t["order_lines"], t["product_visits"], d),
+    "promotion_performance": lambda t, d: promotions.promotion_performance(
+        t["promotions"], t["platform_activities"], t["order_lines"], d),
+    "barcodes_bought_together":
+        lambda t, d: baskets.barcodes_bought_together(t["order_lines"], d),
     "first_payment_reconciliation": lambda t, d: quality.first_payment_reconciliation(
         t["first_payments"], t["order_lines"], d),
     "brand_traffic_funnel":
@@ -117,6 +125,18 @@ def _record(spark: SparkSession, store_root: str, run_date, job, status, rows) -
         .write.mode("append").parquet(_ledger_path(store_root))
 
 
+def with_distinct_lines(tables: TableSet, target: str, run: _dt.date) -> TableSet:
+    """The tables with order lines from a copy without repeats, made once for all reports.
+
+    It holds the snapshots that the reports of a run date read: D-1 and the last quarter's end.
+    """
+    year, quarter = last_quarter(run)
+    end = scorecard.quarter_bounds((year, quarter))[1] - _dt.timedelta(days=1)
+    publish(distinct_snapshots(tables["order_lines"], [day_before(run), end], "order_goods_id"),
+            target, "replace")
+    return tables.replaced(order_lines=read_published(tables.spark, target))
+
+
 def daily_report_batch(spark: SparkSession, tables: TableSet, store_root: str,
                        as_of: DateLike = DEFAULT_AS_OF,
                        reports: dict[str, Report] | None = None) -> DataFrame:
@@ -129,6 +149,8 @@ def daily_report_batch(spark: SparkSession, tables: TableSet, store_root: str,
     run = as_date(as_of)
     done = finished_jobs(spark, store_root, run)
     root = store_root.rstrip("/")
+    reports = REPORTS if reports is None else reports
+    pending = set(reports) - set(done)
     status = []
     for job, table in DIMENSION_JOBS.items():
         if job in done:
@@ -146,7 +168,8 @@ def daily_report_batch(spark: SparkSession, tables: TableSet, store_root: str,
         if row[1] != "failed":
             _record(spark, root, run, *row)
         status.append(row)
-    for job, build in (reports or REPORTS).items():
+    tables = with_distinct_lines(tables, f"{root}/inputs/order_lines", run) if pending else tables
+    for job, build in reports.items():
         if job in done:
             status.append((job, *done[job]))
             continue

@@ -17,7 +17,7 @@ from mercata.plans.members import member_headcount
 from mercata.session import work_dir
 from mercata.sources.files import export_csv, read_csv
 from mercata.sources.serving import (load_if_missing, load_serving_table, refresh_if_stale,
-                                     table_freshness)
+                                     replicate_table, table_freshness)
 from mercata.sources.store import read_published
 from mercata.sources.tables import DateLike, TableSet, scan_snapshot
 
@@ -77,6 +77,21 @@ def run_refresh_spu_dimension(spark: SparkSession, root: str) -> DataFrame:
     return _refresh(spark, spu_dimension(TableSet(spark, root)["sku"]), "spu")
 
 
+def _replicate(spark: SparkSession, root: str, name: str) -> DataFrame:
+    target = _fresh_target(spark, name)
+    source = TableSet(spark, root)[name]
+    replicate_table(source, target)
+    return read_published(spark, target, source.schema)
+
+
+def run_replicate_platform_activities(spark: SparkSession, root: str) -> DataFrame:
+    return _replicate(spark, root, "platform_activities")
+
+
+def run_replicate_promotions(spark: SparkSession, root: str) -> DataFrame:
+    return _replicate(spark, root, "promotions")
+
+
 def run_table_freshness(spark: SparkSession, root: str) -> DataFrame:
     return table_freshness(spark, root, DIMENSIONS, DEFAULT_AS_OF)
 

@@ -8,11 +8,14 @@ that day, so a report pins one ``dt`` or rows multiply. Every filter here keeps
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mercata.session import work_dir
+
 DateLike = _dt.date | str
 
 
@@ -67,11 +70,23 @@ def dedupe_snapshot(df: DataFrame, key: list[str] | None = None) -> DataFrame:
     """Drop exact repeats of rows within a snapshot.
 
     When the table promises that rows equal in ``key`` are copies, the repeat
-    is found on that key alone, which shuffles only the key columns' hash.
+    is found on that key alone. Rows that :func:`distinct_snapshots` wrote
+    have none left and pass as they are, without a shuffle.
     """
+    if key and df.schema[key[0]].metadata.get("distinct"):
+        return df
     return df.dropDuplicates(key) if key else df.dropDuplicates()
 
 
+def distinct_snapshots(df: DataFrame, days: list[DateLike], key: str) -> DataFrame:
+    """Some days of a snapshot table without repeats, marked so that readers need not look again.
+
+    The mark is part of the schema, so it is stored with the rows.
+    """
+    wanted = df.where(F.col("dt").isin([as_date(day) for day in days]))
+    return wanted.dropDuplicates(["dt", key]).withMetadata(key, {"distinct": True})
+
+
 class TableSet:
     """Loads the warehouse tables of one folder by name, caching the readers."""
 
@@ -85,25 +100,12 @@ class TableSet:
             self._cache[name] = read_table(self.spark, self.root, name)
         return self._cache[name]
 
+    def replaced(self, **tables: DataFrame) -> TableSet:
+        """The same tables, but for those given by name."""
+        other = TableSet(self.spark, self.root)
+        other._cache = self._cache | tables
+        return other
 
-#: Keys on which the tables promise that equal rows are copies of each other.
-COPY_KEYS = {
-    "order_lines": ["dt", "order_goods_id"],
-    "first_payments": ["dt", "user_id"],
-    "members": ["dt", "id_code"],
-    "level_changes": ["dt", "apply_id"],
-    "tickets": ["dt", "ticket_id"],
-    "sku": ["dt", "sku_id"],
-    "goods": ["dt", "goods_code"],
-    "brands": ["dt", "brand_id"],
-    "brand_visit_funnel": ["dt", "platform_type", "login_type", "level", "brand_id"],
-}
-
-
-def snapshot(tables: TableSet | dict, name: str, dt: DateLike, dedupe: bool = True) -> DataFrame:
-    """One day of a snapshot table with exact repeats removed."""
-    df = scan_snapshot(tables[name], dt)
-    if dedupe:
-        key = [k for k in COPY_KEYS.get(name, []) if k != "dt"]
-        df = dedupe_snapshot(df, key or None)
-    return df
+    def state_dir(self, name: str) -> str:
+        """Where a job keeps what it carries from one run over these tables to the next."""
+        return work_dir(self.spark, f"{name}-{hashlib.sha256(self.root.encode()).hexdigest()[:16]}")
