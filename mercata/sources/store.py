@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -84,3 +85,20 @@ def publish(df: DataFrame, target: str, mode: str = "replace") -> int:
           _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None))], _LOG_SCHEMA)
     entry.coalesce(1).write.mode("append").parquet(_join(target, "_log"))
     return rows
+
+
+def with_new_days(rows: DataFrame, target: str, summarise: Callable[[DataFrame], DataFrame]
+                  ) -> DataFrame:
+    """Summaries of all days of ``rows``, kept at ``target``; only days not yet there are read.
+
+    ``summarise`` must keep the column ``dt``. New days are added in one commit, so a stopped run adds
+    none of them.
+    """
+    spark = rows.sparkSession
+    stored = read_published(spark, target)
+    done = [] if stored is None else [day.dt for day in stored.select("dt").distinct().collect()]
+    new = rows.where(~F.col("dt").isin(done))
+    if stored is not None and new.isEmpty():
+        return stored
+    publish(summarise(new), target, "append")
+    return read_published(spark, target)
