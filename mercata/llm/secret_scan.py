@@ -2,15 +2,17 @@ r"""Finds secrets in texts by known forms and by the randomness of long tokens.
 
 Known forms are assignments to a password-like name, access keys and long hexadecimal strings.
 Beyond them, every token of 20 or more characters from an encoding's alphabet is tested for being
-a random string of that encoding: its characters are spread evenly (chi-squared against the
-unevenness of language), it changes between small letters, capitals and digits often (runs), and
-neighbours don't depend on each other (serial correlation). A token must pass all three, so its
-p value is the largest of the three. Short tokens can't reach small p values, so the
-Benjamini-Hochberg limit on false discoveries is found for each encoding and length band apart.
+a random string of that encoding. Three tests compare it with ordinary tokens: its characters are
+spread evenly (chi-squared, as the share of equal pairs among them), it changes between small
+letters, capitals, digits and signs often (runs), and vowels don't follow from the character before
+(serial correlation; language alternates). What is ordinary is learned for each encoding from the
+median of the texts' own tokens. The three results are combined into one p value (Stouffer). Short
+tokens can't reach small p values, so the Benjamini-Hochberg limit on false discoveries is found for
+each encoding and length band apart. Numbers are never random tokens.
 
 Defined results: a null text counts as an empty one and gives no spans; positions are code points,
-ends exclusive; overlapping finds of different known forms all stay, a random token is reported
-only where no known form was found; repeated rows give a row each.
+ends exclusive; overlapping finds of different known forms all stay, a random token is tested
+and reported only where no known form was found; repeated rows give a row each.
 """
 
 from __future__ import annotations
@@ -32,9 +34,21 @@ TOKEN = r"[A-Za-z0-9+/_-]{20,}={0,2}"
 SYMBOLS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/-_="
 RUN = r"[a-z]+|[A-Z]+|[0-9]+|[^A-Za-z0-9]+"
 
-#: What counts as language-like: squared unevenness of characters, share of neighbours of another
-#: class, correlation of neighbours.
-UNEVENNESS, CLASS_CHANGES, CORRELATION = 2.0, 0.25, 0.8
+VOWEL = "[AEIOUaeiou]"
+
+#: Encodings by alphabet size, the first that fits: pattern, what language written in it has, and
+#: what random strings have. Both are shares of equal pairs of characters, shares of neighbours of
+#: another class, and strengths of the correlation of neighbours.
+ENCODINGS = {
+    16: ("^([0-9a-f]+|[0-9A-F]+)$", (0.15, 0.1, 0.3), (1 / 16, 0.47, 0.0)),
+    32: ("^[A-Z2-7]+=*$", (0.06, 0.02, 0.3), (1 / 32, 0.3, 0.0)),
+    36: ("^([0-9a-z]+|[0-9A-Z]+)$", (0.06, 0.02, 0.3), (1 / 36, 0.4, 0.0)),
+    62: ("^[A-Za-z0-9]+$", (0.05, 0.25, 0.35), (1 / 62, 0.62, 0.0)),
+    64: ("", (0.055, 0.25, 0.3), (1 / 64, 0.64, 0.0)),
+}
+#: Learned values count up to this part of the way from language to random strings, so that an
+#: encoding seen mostly in secrets doesn't make them ordinary.
+MOST_RANDOM = 1 / 4
 FALSE_DISCOVERIES = 0.01
 
 
@@ -74,41 +88,52 @@ def upper_tail(z: Column) -> Column:
     return F.when(z >= 0, tail).otherwise(1 - tail)
 
 
-def total(values: Column) -> Column:
-    """Sum of an array of doubles."""
-    return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
-
-
-def randomness(token: Column) -> Column:
-    """(encoding, length band, evidence): evidence is ``floor(-10 log10 p)`` of the battery."""
+def measures(token: Column) -> Column:
+    """The token's encoding, length and the three quantities that the battery tests."""
     n = F.length(token).cast("double")
-    size = (F.when(F.rlike(token, F.lit("^[0-9]+$")), 10)
-            .when(F.rlike(token, F.lit("^([0-9a-f]+|[0-9A-F]+)$")), 16)
-            .when(F.rlike(token, F.lit("^[A-Z2-7]+=*$")), 32)
-            .when(F.rlike(token, F.lit("^[A-Za-z0-9]+$")), 62).otherwise(64))
+    encoding = F.when(F.rlike(token, F.lit("^[0-9]+$")), F.lit(None).cast("int"))
+    for size, (pattern, *_) in ENCODINGS.items():
+        encoding = encoding.when(F.rlike(token, F.lit(pattern)), size)
     squares = F.aggregate(F.split(F.lit(SYMBOLS), ""), F.lit(0.0), lambda total, symbol: total
                           + F.pow(n - F.length(F.replace(token, symbol, F.lit(""))), F.lit(2.0)))
-    excess = n * UNEVENNESS
-    uniform = ((size - 1 + excess - (squares * size / n - n))
-               / F.sqrt(2.0 * (size - 1) + 4.0 * excess))
-
-    changes = F.regexp_count(token, F.lit(RUN)) - 1
-    runs = ((changes - CLASS_CHANGES * (n - 1))
-            / F.sqrt((n - 1) * CLASS_CHANGES * (1 - CLASS_CHANGES)))
-
-    codes = F.transform(F.split(token, ""), lambda c: F.instr(F.lit(SYMBOLS), c).cast("double"))
-    products = F.zip_with(codes, F.slice(codes, F.lit(2), F.size(codes)),
-                          lambda a, b: F.coalesce(a * b, F.lit(0.0)))
-    mean = total(codes) / n
-    spread = total(F.transform(codes, lambda c: c * c)) / n - mean * mean
-    serial = F.coalesce(F.try_divide(total(products) / (n - 1) - mean * mean, spread), F.lit(1.0))
-    independent = (CORRELATION - F.abs(serial)) * F.sqrt(n)
-
-    p = F.greatest(*[upper_tail(z) for z in (uniform, runs, independent)])
-    return F.named_struct(F.lit("encoding"), size,
+    vowels = F.regexp_count(token, F.lit(VOWEL)) / n
+    together = F.regexp_count(token, F.lit(f"{VOWEL}(?={VOWEL})")) / (n - 1)
+    serial = F.try_divide(together - vowels * vowels, vowels - vowels * vowels)
+    return F.named_struct(
+        F.lit("encoding"), encoding, F.lit("length"), n,
+        F.lit("equal_pairs"), (squares - n) / (n * (n - 1)),
+        F.lit("changes"), (F.regexp_count(token, F.lit(RUN)) - 1) / (n - 1),
+        F.lit("dependence"), F.abs(F.coalesce(serial, F.lit(1.0))))
+
+
+def learn_ordinary(tokens: DataFrame) -> dict[int, tuple[float, float, float]]:
+    """Equal pairs, class changes and dependence of ordinary tokens, for each encoding."""
+    medians = {r["encoding"]: r[1:] for r in tokens.where("encoding IS NOT NULL")
+               .groupBy("encoding").agg(*[F.percentile_approx(c, 0.5) for c in
+                                          ("equal_pairs", "changes", "dependence")]).collect()}
+    ordinary = {}
+    for size, (_, language, random) in ENCODINGS.items():
+        limits = [a + MOST_RANDOM * (b - a) for a, b in zip(language, random)]
+        pairs, changes, dependence = medians.get(size, language)
+        ordinary[size] = (max(pairs, limits[0]), min(changes, limits[1]),
+                          max(dependence, limits[2]))
+    return ordinary
+
+
+def randomness(token: Column, ordinary: dict[int, tuple[float, float, float]]) -> Column:
+    """(encoding, length band, evidence): evidence is ``floor(-10 log10 p)`` of the battery."""
+    n = token["length"]
+    z = F.lit(None).cast("double")
+    for size, (pairs, changes, dependence) in ordinary.items():
+        uniform = (pairs - token["equal_pairs"]) / F.sqrt(4 * pairs / (n * (n - 1)))
+        spread = max(changes, 0.05)
+        runs = (token["changes"] - changes) / F.sqrt(spread * (1 - spread) / (n - 1))
+        independent = (dependence - token["dependence"]) * F.sqrt(n)
+        z = F.when(token["encoding"] == size, (uniform + runs + independent) / 3 ** 0.5).otherwise(z)
+    p = F.greatest(upper_tail(z), F.lit(1e-300))
+    return F.named_struct(F.lit("encoding"), token["encoding"],
                           F.lit("band"), F.floor(F.log2(n)).cast("int"),
-                          F.lit("evidence"), F.floor(-10 * F.log10(F.greatest(p, F.lit(1e-300))))
-                          .cast("int"))
+                          F.lit("evidence"), F.floor(-10 * F.log10(p)).cast("int"))
 
 
 def evidence_needed(tokens: DataFrame) -> dict[tuple[int, int], int]:
@@ -141,23 +166,31 @@ def find_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
     known = [labelled(match_spans(content, pattern, group, least), kind, place)
              for place, (kind, pattern, group, least) in enumerate(FORMS)]
     rest = [c for c in docs.columns if c not in (text, "known", "random", "_tokens")]
-    tested = docs.select(
-        *rest, F.array_sort(F.concat(*known)).alias("known"),
-        F.transform(match_spans(content, TOKEN), lambda s: F.named_struct(
-            F.lit("start"), s["start"], F.lit("end"), s["end"],
-            F.lit("test"), randomness(s["value"]))).alias("_tokens")).checkpoint()
-    needed = evidence_needed(tested.select(F.explode("_tokens.test").alias("t")).select("t.*"))
-    passes = F.lit(False)
-
-    def random(token: Column) -> Column:
-        test, is_random = token["test"], passes
+
+    def is_unknown(token: Column) -> Column:
+        return ~F.exists("known", lambda s: (s["start"] < token["end"])
+                         & (token["start"] < s["end"]))
+
+    spans = (docs.select(*rest, F.array_sort(F.concat(*known)).alias("known"),
+                         match_spans(content, TOKEN).alias("_tokens"))
+             .withColumn("_tokens", F.transform(
+                 F.filter("_tokens", is_unknown), lambda s: F.named_struct(
+                     F.lit("start"), s["start"], F.lit("end"), s["end"],
+                     F.lit("measures"), measures(s["value"])))).checkpoint())
+    ordinary = learn_ordinary(spans.select(F.inline("_tokens.measures")))
+    tested = spans.withColumn("_tokens", F.transform("_tokens", lambda s: F.named_struct(
+        F.lit("start"), s["start"], F.lit("end"), s["end"],
+        F.lit("test"), randomness(s["measures"], ordinary))))
+    needed = evidence_needed(tested.select(F.inline("_tokens.test")).where("encoding IS NOT NULL"))
+
+    def is_random(token: Column) -> Column:
+        test, passes = token["test"], F.lit(False)
         for (encoding, band), least in needed.items():
-            is_random = is_random | ((test["encoding"] == encoding) & (test["band"] == band)
-                                     & (test["evidence"] >= least))
-        return is_random & ~F.exists("known", lambda s: (s["start"] < token["end"])
-                                     & (token["start"] < s["end"]))
+            passes = passes | ((test["encoding"] == encoding) & (test["band"] == band)
+                               & (test["evidence"] >= least))
+        return passes
 
-    return tested.withColumn("random", labelled(F.filter("_tokens", random), "random",
+    return tested.withColumn("random", labelled(F.filter("_tokens", is_random), "random",
                                                 len(FORMS))).drop("_tokens")
 
 
