@@ -1,4 +1,4 @@
-"""Joins texts whose sets of word n-grams are similar, exactly, and finds their groups.
+"""Joins texts whose sets of word n-grams are similar, exactly: groups of texts, and all links.
 
 Each distinct set is sorted by hash. Two sets that differ in at most ``d`` elements agree in two
 neighbouring elements among the first ``2 * (d + 1)`` of both, so an index of neighbouring pairs in
@@ -7,15 +7,17 @@ those prefixes meets every similar pair of sets. The relations between sets keep
 * Index lists are ordered by set size. An entry leaves the list's comparison for good at the first
   partner that is too large, and a partner is skipped when the positions of the shared elements or
   a 512-bit sketch of the sets already prove too many differences.
-* Answers are derived, not searched again. At first a set is compared with only one likely partner
-  in each long list. Sets that this connects share their answers; afterwards only those entries of
-  a long list are compared that are still in different groups.
+* Groups come first. At first a set is compared with only one likely partner in each long list;
+  afterwards only those entries of a long list are compared that are still in different groups.
+* Answers are derived, not searched again. A set is kept as its difference from one set of its
+  group. Two such differences give the exact number of elements in which their sets differ, so the
+  partners of every set in a group follow from the short differences alone, block by block.
 * Equal sets are one set from the start. A pair found in several lists is compared in one.
 
-Every remaining pair is judged on finer sketches and then on the complete sets.
+While groups are searched, remaining pairs are judged on finer sketches, then on complete sets.
 
 Defined results: A-Z count as a-z; a text with fewer words than ``width`` is one n-gram; a null or
-blank text has an empty set and no partner; repeated rows are equal sets; a group is named by its
+blank text has an empty set and no partner; repeated rows are equal sets and partners of each other; a group is named by its
 smallest doc_id, a null doc_id only when it has no other.
 """
 
@@ -40,6 +42,10 @@ SKETCH = 512
 HEADS = 6
 #: Lists of more entries are compared in full only after groups are known.
 LONG_LIST = 32
+#: A group's sets are compared in blocks of about so many, each pair of blocks in a task of its own.
+BLOCK = 64
+#: Elements that a block's comparison counts at a time.
+COLUMNS = 1 << 16
 
 
 class ShingleSets:
@@ -200,12 +206,98 @@ def list_pairs(percent: int, longest: int | None):
     return pairs
 
 
-def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """doc_id, n_shingles, component_id, text_key and represents for every document.
+def named_sets(docs: DataFrame, names: DataFrame, width: int, form) -> DataFrame:
+    """``name`` and ``members`` (as ``form`` writes them) of the sets whose ``name`` is wanted.
 
-    Documents are linked when their sets share ``percent`` of their union; ``component_id`` is the
-    smallest doc_id that links lead to. ``text_key`` hashes the text, to find the row again where
-    ids repeat; ``represents`` marks the document that stands for its group.
+    A few sets that aren't wanted may come along.
+    """
+    wanted = docs.sparkSession.sparkContext.broadcast(
+        BitFilter(names.select(key_of("name").alias("key")), "key"))
+
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in chunks(batches):
+            found = ShingleSets(batch.column("text"), width)
+            rows = np.flatnonzero(wanted.value.may_hold(found.keys) & (found.sizes > 0))
+            names = found.names()
+            yield arrow_fields({
+                "name": pa.array([names[i] for i in rows], pa.binary()),
+                "members": pa.array([form(found.members(i)) for i in rows], pa.binary())})
+
+    return (docs.select("text").mapInArrow(sets, "name binary, members binary")
+            .dropDuplicates(["name"]))
+
+
+def differences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each set by its size and the elements that only it or its group's first set has."""
+    for batch in batches:
+        pairs = [(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)) for x, y in
+                 zip(batch.column("members").to_pylist(), batch.column("first").to_pylist())]
+        yield arrow_fields({
+            "name": batch.column("name"), "component": batch.column("component"),
+            "size": np.array([len(x) for x, _ in pairs], np.int64),
+            "difference": pa.array([np.setxor1d(x, y, assume_unique=True).tobytes()
+                                    for x, y in pairs], pa.binary())})
+
+
+def linked_in_blocks(percent: int):
+    """Similar pairs between two blocks of a group, or within one, from the sets' differences."""
+    def judge(rows: pa.Table) -> pa.Table:
+        size, block, documents = (rows[c].to_numpy() for c in ("size", "block", "documents"))
+        parts = [np.frombuffer(d, np.uint64) for d in rows["difference"].to_pylist()]
+        count = np.array([len(p) for p in parts])
+        elements, code = np.unique(np.concatenate(parts), return_inverse=True)
+        order = np.argsort(code, kind="stable")
+        code, owner = code[order], np.repeat(np.arange(len(parts)), count)[order]
+        common = np.zeros((len(parts), len(parts)), np.int64)
+        for first in range(0, len(elements), COLUMNS):
+            here = slice(*np.searchsorted(code, [first, first + COLUMNS]))
+            has = np.zeros((len(parts), min(COLUMNS, len(elements) - first)), np.float32)
+            has[owner[here], code[here] - first] = 1
+            common += (has @ has.T).astype(np.int64)
+        apart = count[:, None] + count - 2 * common
+        similar = (100 - percent) * (size[:, None] + size) >= (100 + percent) * apart
+        if block.min() != block.max():
+            similar &= block[:, None] != block
+        a, b = np.nonzero(np.triu(similar, 1))
+        name = rows["name"].combine_chunks()
+        return pa.table({"a": name.take(pa.array(a)), "b": name.take(pa.array(b)),
+                         "a_documents": documents[a], "b_documents": documents[b]})
+
+    return judge
+
+
+def similar_pairs(docs: DataFrame, members: DataFrame, width: int = 5,
+                  percent: int = 80) -> DataFrame:
+    """Every pair (a, b) of different sets that are similar, by name, each once.
+
+    ``members`` is what ``similar_sets`` found in ``docs``. ``a_documents`` and ``b_documents`` are
+    the numbers of documents with these sets.
+    """
+    sets = (members.where("size > 0").groupBy("component", "name")
+            .agg(F.count(F.lit(1)).alias("documents")))
+    groups = (sets.groupBy("component").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1")
+              .select("component", F.ceil(F.col("sets") / BLOCK).cast("int").alias("blocks")))
+    sets = sets.join(groups, "component").checkpoint()
+    whole = (named_sets(docs, sets, width, whole_set)
+             .join(sets.select("name", "component"), "name").checkpoint())
+    first = (whole.where("name = component")
+             .select("component", F.col("members").alias("first")))
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    return (whole.join(first, "component")
+            .mapInArrow(differences, "name binary, component binary, size long, difference binary")
+            .join(sets.drop("component"), "name")
+            .withColumn("block", F.pmod(F.xxhash64("name"), "blocks").cast("int"))
+            .withColumn("other", other)
+            .groupBy("component", F.least("block", "other").alias("low"),
+                     F.greatest("block", "other").alias("high"))
+            .applyInArrow(linked_in_blocks(percent),
+                          "a binary, b binary, a_documents long, b_documents long"))
+
+
+def similar_sets(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """doc_id, text_key, and the name, size and component of its set for every document.
+
+    A component is named by its smallest set; a set without a partner is a component of its own.
     """
     if not 70 <= percent <= 100:
         raise ValueError("the index finds pairs that are at least 70 percent similar")
@@ -272,21 +364,8 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
                 .distinct().checkpoint())
 
     def matches(pairs: DataFrame, form, match) -> DataFrame:
-        wanted = spark.sparkContext.broadcast(BitFilter(
-            pairs.select(F.explode(F.array("a", "b")).alias("name"))
-            .select(key_of("name").alias("key")), "key"))
-
-        def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in chunks(batches):
-                found = ShingleSets(batch.column("text"), width)
-                rows = np.flatnonzero(wanted.value.may_hold(found.keys) & (found.sizes > 0))
-                names = found.names()
-                yield arrow_fields({
-                    "name": pa.array([names[i] for i in rows], pa.binary()),
-                    "members": pa.array([form(found.members(i)) for i in rows], pa.binary())})
-
-        complete = docs.mapInArrow(sets, "name binary, members binary").dropDuplicates(["name"])
-        return matching(complete, pairs, match, percent).checkpoint()
+        names = pairs.select(F.explode(F.array("a", "b")).alias("name"))
+        return matching(named_sets(docs, names, width, form), pairs, match, percent).checkpoint()
 
     def links_of(pairs: DataFrame) -> DataFrame:
         return matches(matches(pairs, outline, outlines_allow), whole_set, sets_match)
@@ -297,10 +376,14 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
             .withColumn("component", F.coalesce("component", "name")))
     component = connected_components(links.union(links_of(pairs_of(rest, None))))
 
-    members = (docs.mapInArrow(name_sets, "doc_id long, text_key long, name binary, size int")
-               .join(component.withColumnRenamed("node", "name"), "name", "left")
-               .select("doc_id", "text_key", "size",
-                       F.coalesce("component", "name").alias("component")).checkpoint())
+    return (docs.mapInArrow(name_sets, "doc_id long, text_key long, name binary, size int")
+            .join(component.withColumnRenamed("node", "name"), "name", "left")
+            .select("doc_id", "text_key", "name", "size",
+                    F.coalesce("component", "name").alias("component")).checkpoint())
+
+
+def document_groups(members: DataFrame) -> DataFrame:
+    """The groups of ``similar_groups`` and the name of each document's set."""
     row = F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")
     first = members.where("size > 0").groupBy("component").agg(F.min(row).alias("first"))
     return (members.join(first, "component", "left")
@@ -308,7 +391,32 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
                     F.when(F.col("size") > 0, F.col("first.doc_id")).otherwise(F.col("doc_id"))
                     .alias("component_id"),
                     "text_key", ((F.col("size") == 0) | (F.col("first") == row))
-                    .alias("represents")))
+                    .alias("represents"), "name"))
+
+
+def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """doc_id, n_shingles, component_id, text_key and represents for every document.
+
+    Documents are linked when their sets share ``percent`` of their union; ``component_id`` is the
+    smallest doc_id that links lead to. ``text_key`` hashes the text, to find the row again where
+    ids repeat; ``represents`` marks the document that stands for its group.
+    """
+    return document_groups(similar_sets(docs, width, percent)).drop("name")
+
+
+def count_links(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """The groups of ``similar_groups`` with ``n_links``, the number of similar other documents."""
+    members = similar_sets(docs, width, percent)
+    of_a = F.struct(F.col("a").alias("name"), F.col("b_documents").alias("documents"))
+    of_b = F.struct(F.col("b").alias("name"), F.col("a_documents").alias("documents"))
+    others = (similar_pairs(docs, members, width, percent)
+              .select(F.inline(F.array(of_a, of_b))).groupBy("name")
+              .agg(F.sum("documents").alias("others")))
+    links = (members.where("size > 0").groupBy("name").agg((F.count(F.lit(1)) - 1).alias("copies"))
+             .join(others, "name", "left")
+             .select("name", (F.col("copies") + F.coalesce("others", F.lit(0))).alias("n_links")))
+    return (document_groups(members).join(links, "name", "left").drop("name")
+            .withColumn("n_links", F.coalesce("n_links", F.lit(0))))
 
 
 def drop_similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -327,6 +435,6 @@ def drop_similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -
 
 
 def join_similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Groups of all documents that share 90 percent of their three-word shingles."""
-    groups = similar_groups(read_table(spark, sf_dir, "documents"), width=3, percent=90)
-    return groups.select("doc_id", "n_shingles", "component_id")
+    """All documents with their links: those that share 90 percent of their three-word shingles."""
+    linked = count_links(read_table(spark, sf_dir, "documents"), width=3, percent=90)
+    return linked.select("doc_id", "n_shingles", "component_id", "n_links")
