@@ -23,7 +23,9 @@ from mercata.sources.tables import read_table
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the classifier learned from ``labels`` doesn't find toxic."""
     model = learn(docs, read_table(spark, sf_dir, "labels"))
-    return score_documents(docs, model).where("score < 0.5").select(docs.columns)
+    scored = score_documents(docs.withColumnRenamed("score", "_own_score"), model)
+    return (scored.where("score < 0.5").drop("score").withColumnRenamed("_own_score", "score")
+            .select(docs.columns))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,11 +39,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Nine tenths of all words, sources weighed 3, 1, 2 and so on.
+    """One and a half times all words, sources weighed 3, 1, 2 and so on.
 
-    No document comes twice, so the copies removed before don't come back.
+    A document comes as often as the mix reads it: at most twice.
     """
-    return mixed_documents(docs, weights=[3, 1, 2], share=0.9, most_epochs=1)
+    return mixed_documents(docs, weights=[3, 1, 2], share=1.5, most_epochs=2)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
