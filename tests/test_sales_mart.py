@@ -51,3 +51,27 @@ def test_not_in_follows_sql(spark):
     for listed, want in (([2], [1]), ([2, None], []), ([], [1, 2, 2, None]), ([2, 2], [1])):
         table = spark.createDataFrame([(i,) for i in listed], "other int")
         assert [r.id for r in not_in(rows, "id", table).collect()] == want
+
+
+def test_lines_are_shuffled_and_not_cells(spark):
+    """A line has dozens of cells, so shuffling a copy for each would fill the disks."""
+    lines = spark.createDataFrame([], """day date, month date, day_new int, month_new int,
+        brand_type int, brand_id int, bar_code string, level int, goods_type int, gmv decimal(18,2),
+        refund_gmv decimal(18,2), count_coll long, user_id long, order_id long, day_user_id int,
+        month_user_id int, day_order_id int, month_order_id int""")
+    periods = spark.createDataFrame([], "date_level string, period date")
+    plan = sales_mart.sales_cells(lines, periods)._jdf.queryExecution().executedPlan().toString()
+    shuffled = [line for line in plan.splitlines() if "Exchange hashpartitioning(" in line]
+    assert "Expand" not in plan
+    assert sum("prod_level" in line for line in shuffled) == 1  # cells of the whole platform
+
+
+def test_an_order_of_two_buyers_counts_once_in_totals(spark, tmp_path):
+    details = spark.createDataFrame([], "order_goods_id long, goods_type int")
+    rows = [(1, 1, 5, 7, 1, "2021-05-03", 20, "a"), (2, 2, 5, 7, 1, "2021-06-01", 30, "a"),
+            (3, 2, 6, 7, 1, "2021-06-01", 30, "a"), (4, 2, None, 7, 1, "2021-06-02", 30, "a")]
+    sales_mart.refresh_sales_mart(make_lines(spark, rows), details, str(tmp_path / "mart"))
+    cells = sales_mart.read_sales_mart(spark, str(tmp_path / "mart")).where(
+        "date_level = 'month' AND period = '2021-06-01' AND level = 99 AND goods_type = 0")
+    counts = {(row.is_new, row.buyer_cnt, row.order_cnt) for row in cells.collect()}
+    assert counts == {(0, 2, 1), (1, 1, 1), (2, 1, 1)}
