@@ -6,6 +6,7 @@ from table_compare import assert_same, make_lines, rows_of_spark
 
 from mercata.operators.filters import not_in
 from mercata.plans import sales_mart
+from mercata.plans.common import order_lines_at
 
 
 def test_mart_matches_its_statement(spark, root, duck):
@@ -75,3 +76,11 @@ def test_an_order_of_two_buyers_counts_once_in_totals(spark, tmp_path):
         "date_level = 'month' AND period = '2021-06-01' AND level = 99 AND goods_type = 0")
     counts = {(row.is_new, row.buyer_cnt, row.order_cnt) for row in cells.collect()}
     assert counts == {(0, 2, 1), (1, 1, 1), (2, 1, 1)}
+
+
+def test_repeats_are_looked_for_after_the_shuffle(spark):
+    """Few lines repeat, so looking within each scan first would hold nearly all its lines in memory."""
+    lines = order_lines_at(make_lines(spark, [(1, 1, 5, 7, 1, "2021-05-03", 20, "a")]), "2021-06-30")
+    plan = lines._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_NUM" in plan
+    assert "Aggregate" not in plan.split("REPARTITION_BY_NUM")[1]
