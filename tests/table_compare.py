@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import decimal
 import math
+import time
 
 
 def _norm(v):
@@ -64,3 +65,18 @@ def make_lines(spark, rows, dt="2021-06-30"):
                     brand, "b", btype, 1, 0, ts, ts, Decimal(str(gmv)), Decimal(str(gmv)), 1,
                     "N", "N", "N", "N"))
     return spark.createDataFrame(out, ORDER_LINE_DDL)
+
+
+def shuffle_files(spark) -> set[str]:
+    """Names of the shuffle files that the session has on disk."""
+    env = spark._jvm.org.apache.spark.SparkEnv.get()
+    names = env.blockManager().diskBlockManager().getAllFiles().mkString("\n").split("\n")
+    return {name for name in names if "/shuffle_" in name}
+
+
+def assert_no_new_shuffle_files(spark, before: set[str]) -> None:
+    """Files are removed in the background, so they get some seconds to go."""
+    end = time.monotonic() + 20
+    while (left := shuffle_files(spark) - before) and time.monotonic() < end:
+        time.sleep(0.2)
+    assert not left

@@ -2,7 +2,8 @@
 
 import pytest
 from pyspark.sql import functions as F
-from table_compare import assert_same, make_lines, rows_of_spark
+from table_compare import (assert_no_new_shuffle_files, assert_same, make_lines, rows_of_spark,
+                           shuffle_files)
 
 from mercata.operators.filters import not_in
 from mercata.plans import sales_mart
@@ -84,3 +85,11 @@ def test_repeats_are_looked_for_after_the_shuffle(spark):
     plan = lines._jdf.queryExecution().executedPlan().toString()
     assert "REPARTITION_BY_NUM" in plan
     assert "Aggregate" not in plan.split("REPARTITION_BY_NUM")[1]
+
+
+def test_a_refresh_leaves_no_shuffle_files(spark, tmp_path):
+    details = spark.createDataFrame([(1, 2)], "order_goods_id long, goods_type int")
+    lines = make_lines(spark, [(1, 1, 5, 7, 1, "2021-04-02", 10, "a")])
+    before = shuffle_files(spark)
+    assert sales_mart.refresh_sales_mart(lines, details, str(tmp_path / "mart")) == 2
+    assert_no_new_shuffle_files(spark, before)
