@@ -93,3 +93,12 @@ def test_a_refresh_leaves_no_shuffle_files(spark, tmp_path):
     before = shuffle_files(spark)
     assert sales_mart.refresh_sales_mart(lines, details, str(tmp_path / "mart")) == 2
     assert_no_new_shuffle_files(spark, before)
+
+
+def test_stored_lines_and_cells_are_compressed_well(spark, tmp_path):
+    details = spark.createDataFrame([(1, 2)], "order_goods_id long, goods_type int")
+    lines = make_lines(spark, [(1, 1, 5, 7, 1, "2021-04-02", 10, "a")])
+    sales_mart.refresh_sales_mart(lines, details, str(tmp_path / "mart"))
+    for part in ("lines", "cells"):
+        files = list((tmp_path / "mart" / part).rglob("*.parquet"))
+        assert files and all(".zstd." in file.name for file in files)
