@@ -27,7 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -239,33 +239,48 @@ def differences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                     for x, y in pairs], pa.binary())})
 
 
-def linked_in_blocks(percent: int):
-    """Similar pairs between two blocks of a group, or within one, from the sets' differences."""
+def similar_in_blocks(rows: pa.Table, percent: int) -> np.ndarray:
+    """Which sets of two blocks of a group, or within one, are similar, from their differences."""
+    size, block = (rows[c].to_numpy() for c in ("size", "block"))
+    parts = [np.frombuffer(d, np.uint64) for d in rows["difference"].to_pylist()]
+    count = np.array([len(p) for p in parts])
+    elements, code = np.unique(np.concatenate(parts), return_inverse=True)
+    order = np.argsort(code, kind="stable")
+    code, owner = code[order], np.repeat(np.arange(len(parts)), count)[order]
+    common = np.zeros((len(parts), len(parts)), np.int64)
+    for first in range(0, len(elements), COLUMNS):
+        here = slice(*np.searchsorted(code, [first, first + COLUMNS]))
+        has = np.zeros((len(parts), min(COLUMNS, len(elements) - first)), np.float32)
+        has[owner[here], code[here] - first] = 1
+        common += (has @ has.T).astype(np.int64)
+    apart = count[:, None] + count - 2 * common
+    similar = (100 - percent) * (size[:, None] + size) >= (100 + percent) * apart
+    if block.min() != block.max():
+        similar &= block[:, None] != block
+    np.fill_diagonal(similar, False)
+    return similar
+
+
+def pairs_in_blocks(percent: int):
+    """The similar pairs that ``similar_in_blocks`` finds, each once."""
     def judge(rows: pa.Table) -> pa.Table:
-        size, block, documents = (rows[c].to_numpy() for c in ("size", "block", "documents"))
-        parts = [np.frombuffer(d, np.uint64) for d in rows["difference"].to_pylist()]
-        count = np.array([len(p) for p in parts])
-        elements, code = np.unique(np.concatenate(parts), return_inverse=True)
-        order = np.argsort(code, kind="stable")
-        code, owner = code[order], np.repeat(np.arange(len(parts)), count)[order]
-        common = np.zeros((len(parts), len(parts)), np.int64)
-        for first in range(0, len(elements), COLUMNS):
-            here = slice(*np.searchsorted(code, [first, first + COLUMNS]))
-            has = np.zeros((len(parts), min(COLUMNS, len(elements) - first)), np.float32)
-            has[owner[here], code[here] - first] = 1
-            common += (has @ has.T).astype(np.int64)
-        apart = count[:, None] + count - 2 * common
-        similar = (100 - percent) * (size[:, None] + size) >= (100 + percent) * apart
-        if block.min() != block.max():
-            similar &= block[:, None] != block
-        a, b = np.nonzero(np.triu(similar, 1))
-        name = rows["name"].combine_chunks()
+        a, b = np.nonzero(np.triu(similar_in_blocks(rows, percent)))
+        name, documents = rows["name"].combine_chunks(), rows["documents"].to_numpy()
         return pa.table({"a": name.take(pa.array(a)), "b": name.take(pa.array(b)),
                          "a_documents": documents[a], "b_documents": documents[b]})
 
     return judge
 
 
+def partners_in_blocks(percent: int):
+    """For each set, the number of documents whose sets ``similar_in_blocks`` finds similar to it."""
+    def judge(rows: pa.Table) -> pa.Table:
+        similar = similar_in_blocks(rows, percent)
+        return pa.table({"name": rows["name"], "documents": similar @ rows["documents"].to_numpy()})
+
+    return judge
+
+
 def similar_pairs(docs: DataFrame, members: DataFrame, width: int = 5,
                   percent: int = 80) -> DataFrame:
     """Every pair (a, b) of different sets that are similar, by name, each once.
@@ -273,6 +288,12 @@ def similar_pairs(docs: DataFrame, members: DataFrame, width: int = 5,
     ``members`` is what ``similar_sets`` found in ``docs``. ``a_documents`` and ``b_documents`` are
     the numbers of documents with these sets.
     """
+    return paired_blocks(docs, members, width).applyInArrow(
+        pairs_in_blocks(percent), "a binary, b binary, a_documents long, b_documents long")
+
+
+def paired_blocks(docs: DataFrame, members: DataFrame, width: int) -> GroupedData:
+    """The sets of each group of several, as differences, grouped by pairs of blocks."""
     sets = (members.where("size > 0").groupBy("component", "name")
             .agg(F.count(F.lit(1)).alias("documents")))
     groups = (sets.groupBy("component").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1")
@@ -289,9 +310,7 @@ def similar_pairs(docs: DataFrame, members: DataFrame, width: int = 5,
             .withColumn("block", F.pmod(F.xxhash64("name"), "blocks").cast("int"))
             .withColumn("other", other)
             .groupBy("component", F.least("block", "other").alias("low"),
-                     F.greatest("block", "other").alias("high"))
-            .applyInArrow(linked_in_blocks(percent),
-                          "a binary, b binary, a_documents long, b_documents long"))
+                     F.greatest("block", "other").alias("high")))
 
 
 def similar_sets(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -405,13 +424,15 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
 
 
 def count_links(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """The groups of ``similar_groups`` with ``n_links``, the number of similar other documents."""
+    """The groups of ``similar_groups`` with ``n_links``, the number of similar other documents.
+
+    Links are added up where they are found: a group of near copies has about as many as the square
+    of its size, too many for a row each.
+    """
     members = similar_sets(docs, width, percent)
-    of_a = F.struct(F.col("a").alias("name"), F.col("b_documents").alias("documents"))
-    of_b = F.struct(F.col("b").alias("name"), F.col("a_documents").alias("documents"))
-    others = (similar_pairs(docs, members, width, percent)
-              .select(F.inline(F.array(of_a, of_b))).groupBy("name")
-              .agg(F.sum("documents").alias("others")))
+    others = (paired_blocks(docs, members, width)
+              .applyInArrow(partners_in_blocks(percent), "name binary, documents long")
+              .groupBy("name").agg(F.sum("documents").alias("others")))
     links = (members.where("size > 0").groupBy("name").agg((F.count(F.lit(1)) - 1).alias("copies"))
              .join(others, "name", "left")
              .select("name", (F.col("copies") + F.coalesce("others", F.lit(0))).alias("n_links")))

@@ -3,6 +3,9 @@
 import os
 import random
 
+import numpy as np
+import pyarrow as pa
+
 from mercata.llm import jaccard_join
 
 
@@ -56,3 +59,14 @@ def test_pairs_of_different_sets_come_once(spark):
     assert all((r.a_documents, r.b_documents) == (name[r.a], name[r.b]) for r in pairs)
     none = docs.limit(0)
     assert jaccard_join.count_links(none).count() == 0
+
+
+def test_links_are_added_up_without_a_row_for_each():
+    """300 near copies have 44,850 links; each set gives one row."""
+    rows = pa.table({
+        "name": pa.array([str(i).encode() for i in range(300)], pa.binary()),
+        "size": [1000] * 300, "block": [0] * 300, "documents": [2] * 300,
+        "difference": pa.array([np.array([i], np.uint64).tobytes() for i in range(300)], pa.binary())})
+    counted = jaccard_join.partners_in_blocks(90)(rows)
+    assert counted["name"] == rows["name"]
+    assert counted["documents"].to_pylist() == [2 * 299] * 300
